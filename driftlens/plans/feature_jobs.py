@@ -35,13 +35,15 @@ from driftlens.operators.profile import (
     to_long_statistics,
 )
 from driftlens.functions.decode import packed_value
-from driftlens.plans.io import write_partitions
+from driftlens.plans.io import read_written, write_partitions
 from driftlens.session import job_folder
 from driftlens.sources.tables import as_date, partition_date, read_table, scan_day, scan_days
 
 BASE_DAY = "2024-03-07"
 CUR_DAY = "2024-03-08"
 THRESHOLD = 10.0
+ALERT_TABLE_SCHEMA = ("rank int, feature string, missing_change_pct double, severity double, "
+                      "detail string, base_dt string, cur_dt string")
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +123,8 @@ def daily_feature_drift_alerts(spark: SparkSession, root: str, base_day: str = B
     b, c = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     table = alerts.drop("breaches").withColumn("base_dt", F.lit(b)).withColumn("cur_dt", F.lit(c))
     write_partitions(table.coalesce(1), path, ["base_dt", "cur_dt"])
-    written = spark.read.parquet(path).where((F.col("base_dt") == b) & (F.col("cur_dt") == c))
+    written = read_written(spark, path, ALERT_TABLE_SCHEMA) \
+        .where((F.col("base_dt") == b) & (F.col("cur_dt") == c))
     return written.select(F.col("rank").cast("int"), "feature", "missing_change_pct",
                           "severity", "detail")
 

@@ -35,3 +35,12 @@ def written_values(spark: SparkSession, path: str, column: str) -> set[str]:
             if part.startswith(prefix):
                 found.add(part[len(prefix):])
     return found
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by ``write_partitions`` with its declared schema.
+
+    Declaring the schema keeps partition values as written (``dt`` stays
+    text) instead of letting Spark infer dates or numbers from the paths.
+    """
+    return spark.read.schema(schema).parquet(path)
