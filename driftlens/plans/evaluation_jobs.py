@@ -64,7 +64,7 @@ def daily_coupon_auc(spark: SparkSession, root: str, day: str = DAY,
                      output: str | None = None) -> DataFrame:
     """Daily evaluation job: write the day's AUC row (partition ``dt``) and return it."""
     d = as_date(day).isoformat()
-    path = output or job_folder(spark, "coupon_auc")
+    path = output or job_folder(spark, "coupon_auc", root)
     write_partitions(coupon_auc(spark, root, d).coalesce(1), path, ["dt"])
     return read_written(spark, path, AUC_SCHEMA).where(F.col("dt") == d) \
         .select("dt", "positives", "negatives", "auc")
@@ -83,9 +83,16 @@ def auc_by_model_version(spark: SparkSession, root: str, day: str = DAY) -> Data
     return roc_auc(rows, by=["model"])
 
 
-def all_days_labelled_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled rows of every log day at once, keyed by ``dt``."""
+def all_days_labelled_scores(spark: SparkSession, root: str,
+                             days: list[str] | None = None) -> DataFrame:
+    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt``."""
+    from driftlens.sources.tables import scan_days
+
     log, offers, outcomes = _tables(spark, root)
+    if days is not None:
+        log = scan_days(log, days)
+        offers = offers.where(F.col("dt").isin(days))
+        outcomes = outcomes.where(F.col("dt").isin(days))
     preds = predictions(log, keep=[partition_date().alias("dt")])
     return labelled_scores(preds, offers, outcomes, keys=["dt"], lo=LEVELS[0], hi=LEVELS[1])
 
@@ -105,14 +112,14 @@ def daily_auc_backfill(spark: SparkSession, root: str, output: str | None = None
     group, each committed atomically, so a stopped run loses at most the
     group in flight.  Returns the whole written table.
     """
-    path = output or job_folder(spark, "coupon_auc_backfill")
+    path = output or job_folder(spark, "coupon_auc_backfill", root)
     done = written_values(spark, path, "dt")
     days = sorted(r.dt for r in log_days(spark, root).collect())
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_run):
         chunk = todo[i:i + days_per_run]
-        expected = log_days(spark, root).where(F.col("dt").isin(chunk))
-        rows = all_days_labelled_scores(spark, root).where(F.col("dt").isin(chunk))
+        expected = spark.createDataFrame([(d,) for d in chunk], "dt string")
+        rows = all_days_labelled_scores(spark, root, chunk)
         write_partitions(auc_per_key(expected, rows, ["dt"]), path, ["dt"])
     if not (todo or done):
         return spark.createDataFrame([], AUC_SCHEMA)

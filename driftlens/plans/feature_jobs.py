@@ -119,7 +119,7 @@ def daily_feature_drift_alerts(spark: SparkSession, root: str, base_day: str = B
     """
     alerts = feature_drift_alerts(spark, root, base_day, cur_day, missing_threshold,
                                   stat_threshold, features, severity)
-    path = output or job_folder(spark, "feature_drift_alerts")
+    path = output or job_folder(spark, "feature_drift_alerts", root)
     b, c = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     table = alerts.drop("breaches").withColumn("base_dt", F.lit(b)).withColumn("cur_dt", F.lit(c))
     write_partitions(table.coalesce(1), path, ["base_dt", "cur_dt"])
@@ -253,3 +253,58 @@ def select_log_day(spark: SparkSession, root: str, day: str | _dt.date = BASE_DA
     """One day partition of the model log, partition columns dropped."""
     log = scan_day(_log(spark, root), as_date(day))
     return log.select("log_id", "user_id", "logged_at", "param")
+
+
+BACKFILL_SCHEMA = ("rank int, feature string, missing_change_pct double, severity double, "
+                   "detail string, dt string")
+
+
+def all_pair_alerts(spark: SparkSession, root: str, days: list[str],
+                    missing_threshold: float = THRESHOLD,
+                    stat_threshold: float = THRESHOLD) -> DataFrame:
+    """Alerts of every day ``d`` of ``days`` against ``d - 1`` in one plan.
+
+    Only the partitions of the days and their previous days are read, and
+    each day's profile is computed once: it serves as the current side of
+    its own pair and as the base side of the next.  A day whose previous
+    day has no rows gets the ``no data`` alerts.  Output: ``dt, rank,
+    feature, missing_change_pct, severity, detail, breaches``.
+    """
+    previous = [(as_date(d) - _dt.timedelta(days=1)).isoformat() for d in days]
+    needed = sorted(set(days) | set(previous))
+    layout = monitored(load_slots(_slots(spark, root)))
+    names = F.array(*[F.lit(s.feature) for s in layout])
+    expected = spark.createDataFrame([(d,) for d in days], "dt string") \
+        .select("dt", F.explode(names).alias("feature"))
+    prof = day_profiles(spark, root, needed)
+    shifted = prof.withColumn("dt", F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd"))
+    compared = compare_feature_profiles(expected, shifted, prof, ["dt"])
+    return drift_alerts(compared, ["dt"], missing_threshold, stat_threshold)
+
+
+def drift_alerts_backfill(spark: SparkSession, root: str, output: str | None = None,
+                          days_per_run: int = 7) -> DataFrame:
+    """Day-over-day alerts for every consecutive pair of log days, restartable.
+
+    Days already written are skipped; the rest are computed in groups of
+    ``days_per_run`` days, each group one plan and one atomic commit of its
+    ``dt`` partitions.  Returns the whole alert table.
+    """
+    from driftlens.plans.io import written_values
+    from driftlens.sources.tables import read_table as _read
+
+    path = output or job_folder(spark, "feature_drift_backfill", root)
+    done = written_values(spark, path, "dt")
+    all_days = sorted(r.dt for r in _read(spark, root, "model_log")
+                      .select("year", "month", "day").distinct()
+                      .select(partition_date().alias("dt")).collect())
+    todo = [d for d in all_days[1:] if d not in done]
+    for i in range(0, len(todo), days_per_run):
+        chunk = todo[i:i + days_per_run]
+        alerts = all_pair_alerts(spark, root, chunk).drop("breaches")
+        write_partitions(alerts.repartition("dt"), path, ["dt"])
+    if not (todo or done):
+        return spark.createDataFrame([], BACKFILL_SCHEMA).select(
+            "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
+    return read_written(spark, path, BACKFILL_SCHEMA).select(
+        "dt", "rank", "feature", "missing_change_pct", "severity", "detail")

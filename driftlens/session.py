@@ -9,6 +9,7 @@ for single-machine use.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -29,9 +30,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder for the named job's output, below the shared root."""
-    return f"{shared_root(spark)}/driftlens/{name}"
+def job_folder(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """A stable folder for the named job's output, below the shared root.
+
+    ``scope`` (typically the input folder) separates the output of the same
+    job run over different inputs, so a restart only ever resumes its own
+    work.
+    """
+    folder = f"{shared_root(spark)}/driftlens/{name}"
+    if scope is not None:
+        folder += "/" + hashlib.sha1(scope.encode()).hexdigest()[:16]
+    return folder
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
