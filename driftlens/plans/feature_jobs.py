@@ -308,3 +308,11 @@ def drift_alerts_backfill(spark: SparkSession, root: str, output: str | None = N
             "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
     return read_written(spark, path, BACKFILL_SCHEMA).select(
         "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
+
+
+def all_pair_alerts_of_log(spark: SparkSession, root: str) -> DataFrame:
+    """``all_pair_alerts`` for every log day after the first (without breach lists)."""
+    days = sorted(r.dt for r in _log(spark, root).select("year", "month", "day").distinct()
+                  .select(partition_date().alias("dt")).collect())
+    return all_pair_alerts(spark, root, days[1:]).select(
+        "dt", "rank", "feature", "missing_change_pct", "severity", "detail")

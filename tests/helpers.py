@@ -26,6 +26,10 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
+    if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):
+        return _norm(pd.Timestamp(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -35,7 +39,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     try:
