@@ -21,11 +21,6 @@ STATISTICS = ("mean", "stddev", "p25", "p50", "p75")
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _missing(value: Column) -> Column:
-    """NULL or NaN."""
-    return value.isNull() | F.isnan(value)
-
-
 def present(value: Column | str) -> Column:
     """The value, with NaN turned into NULL."""
     value = F.col(value) if isinstance(value, str) else value

@@ -262,3 +262,20 @@ def sql_callable_feature_decoder(spark: SparkSession, root: str) -> DataFrame:
 def select_day(day: str | _dt.date) -> str:
     """Normalise a day argument to ``yyyy-MM-dd``."""
     return as_date(day).isoformat()
+
+
+def coupon_level_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted score against observed redemption rate per day and coupon level.
+
+    Built from the same distinct labelled rows as the AUC (rows without a
+    score are left out), so a well-calibrated model has ``mean_score`` close
+    to ``redemption_rate`` at every level.  Output: ``dt, level, rows,
+    positives, mean_score, redemption_rate``.
+    """
+    rows = all_days_labelled_scores(spark, root)
+    scored = rows.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    return scored.groupBy("dt", "level").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("redemption_rate"))

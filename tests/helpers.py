@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if hasattr(v, "tolist"):
@@ -54,9 +54,17 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return repr(round(v, 4))
+    if isinstance(v, tuple):
+        return "(" + ",".join(_sort_key(x) for x in v) + ")"
+    return repr(v)
+
+
 def _rows(df: pd.DataFrame) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)),
-                  key=repr)
+                  key=_sort_key)
 
 
 def _close(a, b, tol: float) -> bool:
