@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from driftlens.functions.measures import array_text, fixed_text, flatten_text
 from driftlens.operators.alerts import (
-    compare_feature_profiles,
+    compare_paired,
     drift_alerts,
+    pair_sides,
     report_lines,
     running_features,
 )
@@ -81,20 +82,20 @@ def day_profiles(spark: SparkSession, root: str, days: list[str] | None = None,
     return feature_profile(values, ["dt"])
 
 
-def _pair_profiles(spark: SparkSession, root: str, base_day: str, cur_day: str,
-                   features: list[str] | None):
+def _paired_days(spark: SparkSession, root: str, base_day: str, cur_day: str,
+                 features: list[str] | None) -> DataFrame:
+    """Both days' profiles side by side, from one scan and one profile aggregate."""
     base_day, cur_day = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     prof = day_profiles(spark, root, [base_day, cur_day], features)
-    base = prof.where(F.col("dt") == base_day).drop("dt")
-    cur = prof.where(F.col("dt") == cur_day).drop("dt")
-    return base, cur
+    sided = prof.withColumn("side", F.when(F.col("dt") == base_day, "base").otherwise("cur"))
+    return pair_sides(sided)
 
 
 def compare_days(spark: SparkSession, root: str, base_day: str = BASE_DAY,
                  cur_day: str = CUR_DAY, features: list[str] | None = None) -> DataFrame:
     """Missing rates and statistic differences of two log days, per feature."""
-    base, cur = _pair_profiles(spark, root, base_day, cur_day, features)
-    return compare_feature_profiles(expected_features(spark, root, features), base, cur)
+    paired = _paired_days(spark, root, base_day, cur_day, features)
+    return compare_paired(expected_features(spark, root, features), paired)
 
 
 def feature_drift_alerts(spark: SparkSession, root: str, base_day: str = BASE_DAY,
@@ -173,8 +174,10 @@ def breach_text_join(spark: SparkSession, root: str, base_day: str = BASE_DAY,
 def daily_missing_rate_drift(spark: SparkSession, root: str, base_day: str = BASE_DAY,
                              cur_day: str = CUR_DAY) -> DataFrame:
     """Sentinel missing rate of each monitored feature on both days, and its change."""
-    base, cur = _pair_profiles(spark, root, base_day, cur_day, None)
-    return missing_drift(base, cur, ["feature"], expected_features(spark, root))
+    paired = _paired_days(spark, root, base_day, cur_day, None)
+    return missing_drift(paired.select("feature", F.col("b_missing_pct").alias("missing_pct")),
+                         paired.select("feature", F.col("c_missing_pct").alias("missing_pct")),
+                         ["feature"], expected_features(spark, root))
 
 
 def numeric_feature_profile(spark: SparkSession, root: str, day: str = BASE_DAY) -> DataFrame:
@@ -277,8 +280,14 @@ def all_pair_alerts(spark: SparkSession, root: str, days: list[str],
     expected = spark.createDataFrame([(d,) for d in days], "dt string") \
         .select("dt", F.explode(names).alias("feature"))
     prof = day_profiles(spark, root, needed)
-    shifted = prof.withColumn("dt", F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd"))
-    compared = compare_feature_profiles(expected, shifted, prof, ["dt"])
+    # Each day's profile is the current side of its own day and the base
+    # side of the next day; one pairing aggregate replaces a self-join.
+    next_day = F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd")
+    roles = F.array(F.struct(F.col("dt").alias("_dt"), F.lit("cur").alias("_side")),
+                    F.struct(next_day.alias("_dt"), F.lit("base").alias("_side")))
+    sided = prof.select("*", F.inline(roles)).drop("dt") \
+        .withColumnRenamed("_dt", "dt").withColumnRenamed("_side", "side")
+    compared = compare_paired(expected, pair_sides(sided, ["dt"]), ["dt"])
     return drift_alerts(compared, ["dt"], missing_threshold, stat_threshold)
 
 
