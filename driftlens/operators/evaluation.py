@@ -7,9 +7,9 @@ many offers and many logged requests never multiplies into a large
 intermediate join: the join emits exactly the distinct evaluation rows.
 
 AUC is exact (ties count one half) and distributed: scores are counted
-per distinct value, cut into order-preserving buckets, cumulated within
-each bucket, and offset by the running totals of the bucket table, which
-has a fixed number of rows per group.
+per distinct value, cut into order-preserving buckets of bounded
+number, cumulated within each bucket, and offset by the running totals
+of the bucket table, which has a fixed number of rows per group.
 """
 
 from __future__ import annotations
@@ -93,15 +93,40 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def score_bucket(score: Column, buckets: int) -> Column:
+    """Order-preserving bucket number of a score, from a bounded set.
+
+    Scores in [0, 1) fall into ``buckets`` equal steps numbered 1 to
+    ``buckets``; scores of 1 or more are bucketed above those by their
+    binary exponent, and negative scores below 0 by the exponent of their
+    magnitude.  The number never decreases as the score grows, so a bucket
+    holds a contiguous score range, and a group has at most
+    ``buckets + 2102`` buckets whatever the scale of its scores.
+    """
+    def exponent(x: Column) -> Column:
+        return F.least(F.floor(F.log2(x)), F.lit(1024))
+
+    return (F.when(score < 0, -(exponent(-score) + F.lit(1076)))
+            .when(score >= 1, exponent(score) + F.lit(buckets + 1))
+            .otherwise(F.floor(score * F.lit(float(buckets))) + F.lit(1))).cast("int")
+
+
 def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score: str = "score",
-            buckets: int = 1024, places: int = 6) -> DataFrame:
+            buckets: int = 4096, places: int = 6) -> DataFrame:
     """Exact area under the ROC curve per group: ``by..., positives, negatives, auc``.
 
     AUC is the probability that a random positive outscores a random
     negative, ties counting one half, rounded to ``places``; NULL when a
     class is empty.  Rows with a NULL or NaN score are ignored.  Group keys
     may be NULL (a group of its own).
+
+    The input is reduced once to counts per distinct score; those counts
+    are read twice, by a running sum within each score bucket and by the
+    per-bucket totals, whose table has a bounded number of rows per group
+    (see ``score_bucket``).
     """
+    if buckets < 1:
+        raise ValueError("buckets must be positive")
     by = list(by)
     whole = not by
     if whole:
@@ -110,14 +135,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     counts = rows.groupBy(*by, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"))
-    bounds = counts.groupBy(*by).agg(
-        F.min("_s").alias("_lo"), F.max("_s").alias("_hi"),
-        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(
-        F.floor(F.try_divide(F.col("_s") - F.col("_lo"), width) * F.lit(buckets)),
-        F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    placed = _null_safe_join(counts, bounds, by).withColumn("_b", bucket)
+    placed = counts.withColumn("_b", score_bucket(F.col("_s"), buckets))
     within = (Window.partitionBy(*by, "_b").orderBy("_s")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = placed.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(within), F.lit(0)))
@@ -130,7 +148,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     credit = F.col("_pos").cast("decimal(38,0)") * (below * 2 + F.col("_neg").cast("decimal(38,0)"))
     summed = joined.groupBy(*by).agg(
         F.sum(credit).alias("_credit"),
-        F.max("positives").alias("positives"), F.max("negatives").alias("negatives"))
+        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.round(F.col("_credit").cast("double") / pairs, places))

@@ -58,3 +58,21 @@ def test_flipping_labels_gives_one_minus_auc(spark):
     a = roc_auc(df).collect()[0].auc
     b = roc_auc(df.selectExpr("1 - label AS label", "score")).collect()[0].auc
     assert abs(a + b - 1.0) < 1e-6
+
+
+def test_auc_scores_of_any_scale_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    odd = [0.0, -0.0, 1.0, -1.0, 1e-300, -1e-300, 5e-324, 1e300, -1e300,
+           float("inf"), float("-inf"), 0.999999, 4096.0, 2.5, -2.5]
+    rows = []
+    for g in ("a", "b"):
+        for _ in range(200):
+            s = rnd.choice(odd) if rnd.random() < 0.4 else rnd.gauss(0, 1000)
+            rows.append((g, int(rnd.random() < 0.5), s))
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    got = {r.g: r.auc for r in roc_auc(df, by=["g"], buckets=3).collect()}
+    for g in ("a", "b"):
+        expect = brute_auc([(l, s) for gg, l, s in rows if gg == g])
+        assert abs(got[g] - expect) < 1e-9
