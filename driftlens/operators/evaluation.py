@@ -9,7 +9,7 @@ intermediate join: the join emits exactly the distinct evaluation rows.
 AUC is exact (ties count one half) and distributed: scores are counted
 per distinct value, cut into order-preserving buckets of bounded
 number, cumulated within each bucket, and offset by the running totals
-of the bucket table, which has a fixed number of rows per group.
+of the bucket table, which has a bounded number of rows per group.
 """
 
 from __future__ import annotations
@@ -84,15 +84,6 @@ def labelled_scores(preds: DataFrame, offers: DataFrame, outcomes: DataFrame,
                            score_for_level("scores", "level", top).alias("score"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def score_bucket(score: Column, buckets: int) -> Column:
     """Order-preserving bucket number of a score, from a bounded set.
 
@@ -120,10 +111,11 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     class is empty.  Rows with a NULL or NaN score are ignored.  Group keys
     may be NULL (a group of its own).
 
-    The input is reduced once to counts per distinct score; those counts
-    are read twice, by a running sum within each score bucket and by the
-    per-bucket totals, whose table has a bounded number of rows per group
-    (see ``score_bucket``).
+    The input is reduced once to counts per distinct score.  A running sum
+    within each score bucket credits the pairs inside the bucket; the
+    bucket totals, a table with a bounded number of rows per group (see
+    ``score_bucket``), credit the pairs across buckets through a running
+    sum of their own.  There is no join, so the input is read once.
     """
     if buckets < 1:
         raise ValueError("buckets must be positive")
@@ -138,16 +130,19 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     placed = counts.withColumn("_b", score_bucket(F.col("_s"), buckets))
     within = (Window.partitionBy(*by, "_b").orderBy("_s")
               .rowsBetween(Window.unboundedPreceding, -1))
-    placed = placed.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(within), F.lit(0)))
-    totals = placed.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
+    big = "decimal(38,0)"
+    neg_in = F.coalesce(F.sum("_neg").over(within), F.lit(0)).cast(big)
+    placed = placed.withColumn(
+        "_credit", F.col("_pos").cast(big) * (neg_in * 2 + F.col("_neg").cast(big)))
+    per_bucket = placed.groupBy(*by, "_b").agg(
+        F.sum("_credit").alias("_credit"),
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*by, "_b",
-                           F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_off"))
-    joined = _null_safe_join(placed, totals, [*by, "_b"])
-    below = (F.col("_neg_off") + F.col("_neg_in")).cast("decimal(38,0)")
-    credit = F.col("_pos").cast("decimal(38,0)") * (below * 2 + F.col("_neg").cast("decimal(38,0)"))
-    summed = joined.groupBy(*by).agg(
-        F.sum(credit).alias("_credit"),
+    neg_off = F.coalesce(F.sum("_neg").over(before), F.lit(0)).cast(big)
+    per_bucket = per_bucket.withColumn(
+        "_credit", F.col("_credit") + F.col("_pos").cast(big) * neg_off * 2)
+    summed = per_bucket.groupBy(*by).agg(
+        F.sum("_credit").alias("_credit"),
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
