@@ -77,8 +77,9 @@ def labelled_scores(preds: DataFrame, offers: DataFrame, outcomes: DataFrame,
     on = [*keys, "id"]
     levels = offers_in_range(offers, lo, hi).select(*on, F.col("coupon").alias("level")).distinct()
     vectors = preds.select(*on, *groups, "scores").distinct()
-    pairs = levels.join(vectors, on)
-    labelled = with_outcome_flag(pairs, outcomes, on, "label")
+    # The label depends on the user and day alone, so it is attached to the
+    # distinct offers before they meet the (much larger) score vectors.
+    labelled = with_outcome_flag(levels, outcomes, on, "label").join(vectors, on)
     return labelled.select(*keys, *groups, "id", F.col("label").cast("int").alias("label"),
                            F.col("level").cast("int").alias("level"), "scores",
                            score_for_level("scores", "level", top).alias("score"))
