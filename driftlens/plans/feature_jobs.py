@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlens.functions.measures import array_text, fixed_text, flatten_text
@@ -319,9 +319,51 @@ def drift_alerts_backfill(spark: SparkSession, root: str, output: str | None = N
         "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
 
 
+def log_day_list(spark: SparkSession, root: str) -> list[str]:
+    """The log's partition days in order, as ``yyyy-MM-dd`` text (one per day)."""
+    return sorted(r.dt for r in _log(spark, root).select("year", "month", "day").distinct()
+                  .select(partition_date().alias("dt")).collect())
+
+
 def all_pair_alerts_of_log(spark: SparkSession, root: str) -> DataFrame:
     """``all_pair_alerts`` for every log day after the first (without breach lists)."""
-    days = sorted(r.dt for r in _log(spark, root).select("year", "month", "day").distinct()
-                  .select(partition_date().alias("dt")).collect())
+    days = log_day_list(spark, root)
     return all_pair_alerts(spark, root, days[1:]).select(
         "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
+
+
+TREND_SCHEMA = ("dt string, feature string, alerting boolean, severity double, "
+                "missing_change_pct double, alert_streak bigint")
+
+
+def feature_drift_severity_trend(spark: SparkSession, root: str,
+                                 missing_threshold: float = THRESHOLD,
+                                 stat_threshold: float = THRESHOLD) -> DataFrame:
+    """Day-by-day drift state of every monitored feature, for trend dashboards.
+
+    One row per log day after the first and monitored feature: whether the
+    feature alerted against the previous day, the alert's severity and
+    missing-rate change (NULL without an alert), and ``alert_streak``, the
+    number of consecutive log days up to and including this one on which
+    the feature alerted (0 when it did not).  The alerts of all days come
+    from one plan (``all_pair_alerts``); the trend windows run over the
+    small table of features by days.
+    """
+    days = log_day_list(spark, root)[1:]
+    if not days:
+        return spark.createDataFrame([], TREND_SCHEMA)
+    alerts = all_pair_alerts(spark, root, days, missing_threshold, stat_threshold) \
+        .select("dt", "feature", "severity", "missing_change_pct", F.lit(True).alias("_hit"))
+    names = F.array(*[F.lit(s.feature) for s in monitored(load_slots(_slots(spark, root)))])
+    grid = spark.createDataFrame([(d,) for d in days], "dt string") \
+        .select("dt", F.explode(names).alias("feature"))
+    marked = grid.join(alerts, ["dt", "feature"], "left") \
+        .withColumn("alerting", F.coalesce(F.col("_hit"), F.lit(False)))
+    upto = Window.unboundedPreceding, Window.currentRow
+    calm_days = F.sum(F.when(F.col("alerting"), 0).otherwise(1)).over(
+        Window.partitionBy("feature").orderBy("dt").rowsBetween(*upto))
+    marked = marked.withColumn("_run", calm_days)
+    streak = F.count_if(F.col("alerting")).over(
+        Window.partitionBy("feature", "_run").orderBy("dt").rowsBetween(*upto))
+    return marked.select("dt", "feature", "alerting", "severity", "missing_change_pct",
+                         streak.cast("bigint").alias("alert_streak"))
