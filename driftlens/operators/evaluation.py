@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlens.functions.decode import score_for_level, score_vector
+from driftlens.functions.measures import order_bucket
 
 ID_KEY = "id"
 SCORE_KEY = "predict_value"
@@ -85,24 +86,6 @@ def labelled_scores(preds: DataFrame, offers: DataFrame, outcomes: DataFrame,
                            score_for_level("scores", "level", top).alias("score"))
 
 
-def score_bucket(score: Column, buckets: int) -> Column:
-    """Order-preserving bucket number of a score, from a bounded set.
-
-    Scores in [0, 1) fall into ``buckets`` equal steps numbered 1 to
-    ``buckets``; scores of 1 or more are bucketed above those by their
-    binary exponent, and negative scores below 0 by the exponent of their
-    magnitude.  The number never decreases as the score grows, so a bucket
-    holds a contiguous score range, and a group has at most
-    ``buckets + 2102`` buckets whatever the scale of its scores.
-    """
-    def exponent(x: Column) -> Column:
-        return F.least(F.floor(F.log2(x)), F.lit(1024))
-
-    return (F.when(score < 0, -(exponent(-score) + F.lit(1076)))
-            .when(score >= 1, exponent(score) + F.lit(buckets + 1))
-            .otherwise(F.floor(score * F.lit(float(buckets))) + F.lit(1))).cast("int")
-
-
 def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score: str = "score",
             buckets: int = 4096, places: int = 6) -> DataFrame:
     """Exact area under the ROC curve per group: ``by..., positives, negatives, auc``.
@@ -115,7 +98,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     The input is reduced once to counts per distinct score.  A running sum
     within each score bucket credits the pairs inside the bucket; the
     bucket totals, a table with a bounded number of rows per group (see
-    ``score_bucket``), credit the pairs across buckets through a running
+    ``order_bucket``), credit the pairs across buckets through a running
     sum of their own.  There is no join, so the input is read once.
     """
     if buckets < 1:
@@ -128,7 +111,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label", score:
     counts = rows.groupBy(*by, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"))
-    placed = counts.withColumn("_b", score_bucket(F.col("_s"), buckets))
+    placed = counts.withColumn("_b", order_bucket(F.col("_s"), buckets))
     within = (Window.partitionBy(*by, "_b").orderBy("_s")
               .rowsBetween(Window.unboundedPreceding, -1))
     big = "decimal(38,0)"

@@ -1,21 +1,22 @@
 """Column profiles: statistics, quantiles, missing rates and category shares.
 
 Profiles are computed as grouped aggregates over a *long* table (one row
-per group and value), so one aggregate serves any number of columns and
-the per-column buffers of the exact percentiles are spread over tasks.
-Spark's exact ``percentile`` keeps a count per distinct value, so its
-memory grows with the number of distinct values of a group, not with the
-number of rows; for continuous values use the approximate quantiles.
+per group and value), so one aggregate serves any number of columns.
+Exact statistics start from counts per group and distinct value, which
+are spread over tasks by value; running counts over those values are cut
+into order-preserving buckets (a window within each bucket, and one over
+the small table of bucket totals), so no group, however large or however
+many distinct values it has, is ever gathered into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftlens.functions.measures import percent_of, round_half_even, round_half_up
+from driftlens.functions.measures import order_bucket, percent_of, round_half_even, round_half_up
 
 STATISTICS = ("mean", "stddev", "p25", "p50", "p75")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -36,23 +37,69 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return df.select(*keep, F.inline(entries))
 
 
-def numeric_stats(values: Column, stddev_places: int | None = 6) -> list[Column]:
-    """Aggregates mean, sample stddev and interpolated quartiles of ``values``.
-
-    NULL values are ignored; a group without values gives NULL statistics
-    and a single value a NULL stddev.
+def counted_profile(counts: DataFrame, keys: Sequence[str], value: str = "value",
+                    count: str = "count", present_value: Column | None = None,
+                    extra: Sequence[Column] = (), stddev_places: int | None = 6,
+                    buckets: int = 4096) -> DataFrame:
+    """Exact statistics per group from counts per distinct value.
+
+    ``counts`` holds one row per group and distinct value with the number
+    of rows having it in ``count``.  ``present_value`` (default: the value
+    with NaN as NULL) is what enters the statistics; values for which it is
+    NULL still count in the ``extra`` aggregates, which may use the columns
+    ``_raw`` (the value), ``_c`` (its count) and the keys.  Output:
+    ``keys..., extra..., mean, stddev, p25, p50, p75`` with the sample
+    standard deviation (two-pass, NULL for fewer than two values) and
+    quartiles interpolated between the neighbouring ranks, as Spark's
+    ``percentile`` does.  Every group of ``counts`` gets a row.
     """
-    sd = F.stddev_samp(values)
+    keys = list(keys)
+    pv = present(value) if present_value is None else present_value
+    rows = counts.select(*keys, F.col(value).alias("_raw"), pv.cast("double").alias("_v"),
+                         F.col(count).cast("bigint").alias("_c"))
+    rows = rows.withColumn("_pc", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0)))
+    rows = rows.withColumn("_b", F.when(F.col("_v").isNotNull(), order_bucket(F.col("_v"), buckets)))
+    upto = Window.unboundedPreceding
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(upto, -1)
+    rows = rows.withColumn("_in", F.coalesce(F.sum("_pc").over(within), F.lit(0)))
+    per_bucket = rows.groupBy(*keys, "_b").agg(
+        F.sum("_pc").alias("_bn"), F.sum(F.col("_pc") * F.col("_v")).alias("_bs"))
+    group = Window.partitionBy(*keys)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(upto, -1)
+    offsets = per_bucket.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_b").alias("_o_b"),
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
+        F.sum("_bn").over(group).alias("_n"),
+        F.try_divide(F.sum("_bs").over(group), F.sum("_bn").over(group)).alias("_mean"))
+    on = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + \
+        [F.col("_b").eqNullSafe(F.col("_o_b"))]
+    joined = rows.join(offsets, on)
+    first = F.col("_off") + F.col("_in")
+    last_rank = F.col("_n") - 1
+
+    def at_rank(r: Column) -> Column:
+        hit = F.col("_v").isNotNull() & (first <= r) & (r < first + F.col("_pc"))
+        return F.max(F.when(hit, F.col("_v")))
+
+    aggs = [*extra, F.max("_n").alias("_np"), F.max("_mean").alias("mean"),
+            F.sum(F.col("_pc") * F.pow(F.col("_v") - F.col("_mean"), 2)).alias("_m2")]
+    for i, p in enumerate(QUARTILES):
+        pos = last_rank * F.lit(float(p))
+        aggs += [at_rank(F.floor(pos)).alias(f"_lo{i}"), at_rank(F.ceil(pos)).alias(f"_hi{i}")]
+    agg = joined.groupBy(*keys).agg(*aggs)
+    sd = F.when(F.col("_np") > 1, F.sqrt(F.col("_m2") / (F.col("_np") - 1)))
     if stddev_places is not None:
         sd = F.round(sd, stddev_places)
-    q = F.percentile(values, list(QUARTILES))
-    return [F.avg(values).alias("mean"), sd.alias("stddev"), q.alias("_q")]
-
-
-def _spread_quartiles(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != "_q"]
-    return df.select(*cols, *[F.get(F.col("_q"), i).alias(f"p{int(p * 100)}")
-                              for i, p in enumerate(QUARTILES)])
+    quartiles = []
+    for i, p in enumerate(QUARTILES):
+        pos = (F.col("_np") - 1) * F.lit(float(p))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        mixed = (F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi
+        quartiles.append(F.when(F.col("_np") > 0, F.when((F.ceil(pos) == F.floor(pos)) | (lo == hi), lo)
+                                .otherwise(mixed)).alias(f"p{int(p * 100)}"))
+    extra_names = [c for c in agg.columns if c not in keys and not c.startswith("_") and c != "mean"]
+    return agg.select(*keys, *extra_names, F.when(F.col("_np") > 0, F.col("mean")).alias("mean"),
+                      sd.alias("stddev"), *quartiles)
 
 
 def numeric_profile(long: DataFrame, keys: Sequence[str], value: str = "value",
@@ -61,9 +108,8 @@ def numeric_profile(long: DataFrame, keys: Sequence[str], value: str = "value",
 
     ``long`` holds one row per value; NULL and NaN values are ignored.
     """
-    v = present(value)
-    agg = long.groupBy(*keys).agg(*numeric_stats(v, stddev_places))
-    return _spread_quartiles(agg)
+    counts = long.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+    return counted_profile(counts, keys, "_value", "_count", stddev_places=stddev_places)
 
 
 def to_long_statistics(profile: DataFrame, keys: Sequence[str],
@@ -82,17 +128,18 @@ def feature_profile(values: DataFrame, keys: Sequence[str],
     missing_pct, mean, stddev, p25, p50, p75`` with the missing rate
     ``100 * sentinel rows / rows`` rounded to 6 places.
     """
+    groups = [*keys, "feature", "sentinel"]
+    counts = values.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("_count"))
     v = F.col("value")
     is_sentinel = F.coalesce(v == F.col("sentinel"), F.lit(False))
     clean = F.when(~is_sentinel & ~F.isnan(v), v)
-    agg = values.groupBy(*keys, "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_sentinel).alias("sentinel_n"),
-        *numeric_stats(clean, stddev_places),
-    )
-    agg = agg.withColumn("missing_pct", F.round(percent_of("sentinel_n", "n"), 6))
-    out = _spread_quartiles(agg)
-    return out.select(*keys, "feature", "n", "missing_pct", *STATISTICS)
+    raw_sentinel = F.coalesce(F.col("_raw") == F.col("sentinel"), F.lit(False))
+    extra = [F.sum("_c").alias("n"),
+             F.sum(F.when(raw_sentinel, F.col("_c")).otherwise(F.lit(0))).alias("sentinel_n")]
+    prof = counted_profile(counts, groups, "value", "_count", present_value=clean, extra=extra,
+                           stddev_places=stddev_places)
+    prof = prof.withColumn("missing_pct", F.round(percent_of("sentinel_n", "n"), 6))
+    return prof.select(*keys, "feature", "n", "missing_pct", *STATISTICS)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -37,3 +37,46 @@ def test_feature_quantiles_within_rank_error(spark, sf001):
     assert len(got) == 3 * len(by_key)
     for r in got:
         assert _within(by_key[(r.dt, r.feature)], r.p, r.value, 0.001), (r.dt, r.feature, r.p)
+
+
+def test_exact_profile_matches_brute_force(spark):
+    import math
+    import random
+
+    import numpy as np
+
+    from driftlens.operators.profile import numeric_profile
+
+    rnd = random.Random(5)
+    odd = [None, float("nan"), 0.0, -0.0, -3.5, 1e12, -1e12, 0.25, 0.25, 7.0]
+    rows = []
+    for g in ("many", "ties", "one", "empty", None):
+        size = {"many": 500, "ties": 60, "one": 1, "empty": 4}.get(g, 30)
+        for _ in range(size):
+            if g == "empty":
+                v = rnd.choice([None, float("nan")])
+            elif g == "one":
+                v = 42.5
+            elif g == "ties":
+                v = float(rnd.randint(0, 3))
+            else:
+                v = rnd.choice(odd) if rnd.random() < 0.3 else rnd.gauss(50, 20)
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r.g: r for r in numeric_profile(df, ["g"], stddev_places=None).collect()}
+    assert set(got) == {"many", "ties", "one", "empty", None}
+    for g in got:
+        vals = np.array([v for gg, v in rows if gg == g and v is not None and not math.isnan(v)])
+        r = got[g]
+        if len(vals) == 0:
+            assert (r.mean, r.stddev, r.p25, r.p50, r.p75) == (None,) * 5
+            continue
+        # Sums over values near +-1e12 cancel; allow the rounding of any summation order.
+        slack = 1e-15 * float(np.abs(vals).max()) * len(vals)
+        assert math.isclose(r.mean, vals.mean(), rel_tol=1e-9, abs_tol=max(1e-9, slack))
+        if len(vals) > 1:
+            assert math.isclose(r.stddev, vals.std(ddof=1), rel_tol=1e-9)
+        else:
+            assert r.stddev is None
+        for p, q in ((25, r.p25), (50, r.p50), (75, r.p75)):
+            assert math.isclose(q, np.percentile(vals, p), rel_tol=1e-9, abs_tol=1e-6)
