@@ -37,25 +37,17 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return df.select(*keep, F.inline(entries))
 
 
-def counted_profile(counts: DataFrame, keys: Sequence[str], value: str = "value",
-                    count: str = "count", present_value: Column | None = None,
-                    extra: Sequence[Column] = (), stddev_places: int | None = 6,
-                    buckets: int = 4096) -> DataFrame:
-    """Exact statistics per group from counts per distinct value.
-
-    ``counts`` holds one row per group and distinct value with the number
-    of rows having it in ``count``.  ``present_value`` (default: the value
-    with NaN as NULL) is what enters the statistics; values for which it is
-    NULL still count in the ``extra`` aggregates, which may use the columns
-    ``_raw`` (the value), ``_c`` (its count) and the keys.  Output:
-    ``keys..., extra..., mean, stddev, p25, p50, p75`` with the sample
-    standard deviation (two-pass, NULL for fewer than two values) and
-    quartiles interpolated between the neighbouring ranks, as Spark's
-    ``percentile`` does.  Every group of ``counts`` gets a row.
+def _ranked_values(counts: DataFrame, keys: Sequence[str], value: str, count: str,
+                   present_value: Column, buckets: int) -> DataFrame:
+    """Each counted value with ``_first``, the number of present values below it.
+
+    Also carries ``_raw`` (the value), ``_v`` (its present value), ``_c``
+    (its count), ``_pc`` (the count if present, else 0), and per group
+    ``_n`` (present values) and ``_mean``.  Running counts are a window
+    within each ``order_bucket`` plus the offsets of the bucket table.
     """
     keys = list(keys)
-    pv = present(value) if present_value is None else present_value
-    rows = counts.select(*keys, F.col(value).alias("_raw"), pv.cast("double").alias("_v"),
+    rows = counts.select(*keys, F.col(value).alias("_raw"), present_value.cast("double").alias("_v"),
                          F.col(count).cast("bigint").alias("_c"))
     rows = rows.withColumn("_pc", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(F.lit(0)))
     rows = rows.withColumn("_b", F.when(F.col("_v").isNotNull(), order_bucket(F.col("_v"), buckets)))
@@ -73,8 +65,29 @@ def counted_profile(counts: DataFrame, keys: Sequence[str], value: str = "value"
         F.try_divide(F.sum("_bs").over(group), F.sum("_bn").over(group)).alias("_mean"))
     on = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + \
         [F.col("_b").eqNullSafe(F.col("_o_b"))]
-    joined = rows.join(offsets, on)
-    first = F.col("_off") + F.col("_in")
+    return rows.join(offsets, on).withColumn("_first", F.col("_off") + F.col("_in"))
+
+
+def counted_profile(counts: DataFrame, keys: Sequence[str], value: str = "value",
+                    count: str = "count", present_value: Column | None = None,
+                    extra: Sequence[Column] = (), stddev_places: int | None = 6,
+                    buckets: int = 4096) -> DataFrame:
+    """Exact statistics per group from counts per distinct value.
+
+    ``counts`` holds one row per group and distinct value with the number
+    of rows having it in ``count``.  ``present_value`` (default: the value
+    with NaN as NULL) is what enters the statistics; values for which it is
+    NULL still count in the ``extra`` aggregates, which may use the columns
+    ``_raw`` (the value), ``_c`` (its count) and the keys.  Output:
+    ``keys..., extra..., mean, stddev, p25, p50, p75`` with the sample
+    standard deviation (two-pass, NULL for fewer than two values) and
+    quartiles interpolated between the neighbouring ranks, as Spark's
+    ``percentile`` does.  Every group of ``counts`` gets a row.
+    """
+    keys = list(keys)
+    pv = present(value) if present_value is None else present_value
+    joined = _ranked_values(counts, keys, value, count, pv, buckets)
+    first = F.col("_first")
     last_rank = F.col("_n") - 1
 
     def at_rank(r: Column) -> Column:
@@ -159,16 +172,25 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def discrete_quantiles(df: DataFrame, columns: Sequence[str],
-                       ps: Sequence[float] = QUARTILES) -> DataFrame:
+                       ps: Sequence[float] = QUARTILES, buckets: int = 4096) -> DataFrame:
     """Exact discrete quantiles: observed values, one row per column and p.
 
     The p-quantile is the smallest value whose share of values less than or
-    equal to it is at least p.  NULL and NaN are ignored.
+    equal to it is at least p: rank ``ceil(p * n)`` (from 1) of the
+    column's ``n`` sorted values.  NULL and NaN are ignored; a column without values gives
+    NULL.  Values are counted per column and distinct value first, and
+    ranks come from bucketed running counts, so no column is gathered into
+    one task.
     """
-    long = stack_columns(df, columns).withColumn("value", present("value"))
-    aggs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY value)").alias(f"q{i}")
-            for i, p in enumerate(ps)]
-    wide = long.groupBy("column").agg(*aggs)
+    long = stack_columns(df, columns)
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_count"))
+    ranked = _ranked_values(counts, ["column"], "value", "_count", present("value"), buckets)
+    aggs = [F.max("_n").alias("_np")]
+    for i, p in enumerate(ps):
+        r = F.greatest(F.ceil(F.col("_n") * F.lit(float(p))) - 1, F.lit(0))
+        hit = F.col("_v").isNotNull() & (F.col("_first") <= r) & (r < F.col("_first") + F.col("_pc"))
+        aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"q{i}"))
+    wide = ranked.groupBy("column").agg(*aggs)
     entries = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("value"))
                         for i, p in enumerate(ps)])
     return wide.select("column", F.inline(entries))

@@ -80,3 +80,24 @@ def test_exact_profile_matches_brute_force(spark):
             assert r.stddev is None
         for p, q in ((25, r.p25), (50, r.p50), (75, r.p75)):
             assert math.isclose(q, np.percentile(vals, p), rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_discrete_quantiles_match_spark_percentile_disc(spark):
+    import random
+
+    from driftlens.operators.profile import discrete_quantiles
+
+    rnd = random.Random(3)
+    ps = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    rows = [tuple(float(rnd.randint(-5, 5)) if rnd.random() < 0.9 else None for _ in range(3))
+            for _ in range(13)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    for n in (1, 2, 3, 5, 8, 13):
+        part = df.limit(n)
+        got = {(r.column, r.p): r.value for r in discrete_quantiles(part, ["a", "b", "c"], ps).collect()}
+        for col in ("a", "b", "c"):
+            exprs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})").alias(f"q{i}")
+                     for i, p in enumerate(ps)]
+            want = part.agg(*exprs).collect()[0]
+            for i, p in enumerate(ps):
+                assert got[(col, p)] == want[f"q{i}"], (n, col, p)
