@@ -38,7 +38,7 @@ from driftlens.operators.skew import (
 )
 from driftlens.plans.io import read_written
 from driftlens.session import job_folder
-from driftlens.sources.tables import empty_table, read_table
+from driftlens.sources.tables import empty_table, read_table, utc_date
 
 SERVING_NUMBERS = ["user_age", "orders_cnt", "avg_amt"]
 OFFLINE_NUMBERS = ["age", "order_num", "avg_amount"]
@@ -69,6 +69,20 @@ def offline_online_skew_alerts(spark: SparkSession, root: str,
     return read_written(spark, path, SKEW_TABLE_SCHEMA)
 
 
+def skew_alerts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The rule-driven skew check of the offline snapshot against each serving day.
+
+    Serving rows are grouped by the UTC day of ``served_at`` (rows without
+    a time belong to no day); each day's rows are compared with the whole
+    offline snapshot, so the output shows when serving began to diverge
+    from training.  Output: ``dt`` then the columns of the skew alerts.
+    """
+    base, cur = _sides(spark, root)
+    cur = cur.where(F.col("served_at").isNotNull()) \
+        .withColumn("dt", F.date_format(utc_date("served_at"), "yyyy-MM-dd"))
+    return skew_alerts(base, cur, _rules(spark, root), by=["dt"])
+
+
 SKEW_TABLE_SCHEMA = ("rule_id int, base_field string, cur_field string, kind string, "
                      "threshold double, base_null_pct double, cur_null_pct double, detail string")
 

@@ -247,3 +247,19 @@ def test_drift_plan_prunes_days_and_stays_in_the_jvm(spark, sf001):
     plan = feature_drift_alerts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "EqualTo(day,07)" in plan and "EqualTo(day,08)" in plan
+
+
+def test_skew_alerts_by_day_equal_each_day_checked_alone(spark, sf0001):
+    from driftlens.plans import profile_jobs as pj
+    from driftlens.sources.tables import read_table, utc_date
+
+    rules = read_table(spark, sf0001, "drift_rules")
+    base = read_table(spark, sf0001, "offline_profile")
+    cur = read_table(spark, sf0001, "online_profile").where(F.col("served_at").isNotNull()) \
+        .withColumn("dt", F.date_format(utc_date("served_at"), "yyyy-MM-dd"))
+    rows = pj.skew_alerts_by_day(spark, sf0001).collect()
+    days = sorted(r.dt for r in cur.select("dt").distinct().collect())
+    assert {r.dt for r in rows} <= set(days)
+    for d in days:
+        alone = skew_alerts(base, cur.where(F.col("dt") == d).drop("dt"), rules).collect()
+        assert sorted(tuple(r) for r in alone) == sorted(tuple(r)[1:] for r in rows if r.dt == d), d
