@@ -55,7 +55,7 @@ class CoverTree:
             radii.append(radius)
 
         add(order[0], 0, len(order))
-        at, reach = 0, 1.0
+        at, reach = 0, radii[0] / 2
         while at < len(nodes):
             level_end = len(nodes)
             for node in range(at, level_end):
@@ -86,6 +86,26 @@ def distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosine))
 
 
+def near_pairs(a: np.ndarray, b: np.ndarray, wide_a: np.ndarray, wide_b: np.ndarray,
+               reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of balls (centres and radii) that may hold vectors within ``reach`` of each other.
+
+    One product in single precision settles nearly all; few balls have a
+    radius, so their wider bounds are applied to their rows and columns only.
+    """
+    rough = a.astype(np.float32) @ b.astype(np.float32).T
+
+    def least(radii) -> np.ndarray:
+        return (1 - np.minimum(reach + radii, 2.0) ** 2 / 2 - 1e-5).astype(np.float32)
+
+    near = rough >= least(np.zeros(()))
+    for i in np.flatnonzero(wide_a):
+        near[i] = rough[i] >= least(wide_a[i] + wide_b)
+    for j in np.flatnonzero(wide_b):
+        near[:, j] = rough[:, j] >= least(wide_a + wide_b[j])
+    return np.nonzero(near)
+
+
 def linked_nodes(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of nodes whose members are all linked; every linked pair of vectors is in exactly one."""
     reach = float(distance(np.float64(cosine)))
@@ -93,17 +113,18 @@ def linked_nodes(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray,
     waiting = [(np.array([0]), np.array([0]))]
     while waiting:
         own, other = waiting.pop()
-        cosines = a.vectors[a.nodes[own, 0]] @ b.vectors[b.nodes[other, 0]].T
-        radii = a.radius[own][:, None] + b.radius[other][None, :]
-        apart = distance(cosines)
-        single = (a.nodes[own, 4] == 0)[:, None] & (b.nodes[other, 4] == 0)[None, :]
-        linked = np.where(single, cosines >= cosine, apart + radii <= reach - SLACK)
-        i, j = np.nonzero(linked)
-        left.append(own[i])
-        right.append(other[j])
-        undecided = ~linked & ~single & (apart <= reach + radii + SLACK)
-        for i in np.flatnonzero(undecided.any(axis=1)):
-            waiting.append((a.opened(own[i]), np.concatenate([b.opened(j) for j in other[undecided[i]]])))
+        own_centres, other_centres = a.vectors[a.nodes[own, 0]], b.vectors[b.nodes[other, 0]]
+        i, j = near_pairs(own_centres, other_centres, a.radius[own], b.radius[other], reach)
+        cosines = np.einsum("ij,ij->i", own_centres[i], other_centres[j])
+        i, j = own[i], other[j]
+        radii = a.radius[i] + b.radius[j]
+        single = (a.nodes[i, 4] == 0) & (b.nodes[j, 4] == 0)
+        linked = np.where(single, cosines >= cosine, distance(cosines) + radii <= reach - SLACK)
+        left.append(i[linked])
+        right.append(j[linked])
+        i, j = i[~linked & ~single], j[~linked & ~single]
+        for node in np.unique(i):
+            waiting.append((a.opened(node), np.concatenate([b.opened(n) for n in j[i == node]])))
     return np.concatenate(left), np.concatenate(right)
 
 
