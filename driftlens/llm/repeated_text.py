@@ -15,7 +15,7 @@ piece in it whose hash is smallest.  Equal strings have equal anchors, and
 neighbouring strings mostly share one, so they travel together as one stretch of
 text.  Stretches whose anchor occurs only once stay where they are, and equal
 stretches are counted before they are sent, so a passage that many texts share
-is sent once per task.
+is sent once per batch of texts.
 """
 
 from __future__ import annotations
@@ -38,12 +38,12 @@ from driftlens.sources.tables import read_table
 LENGTH = 200
 
 #: Bytes of an anchor.
-ANCHOR = 64
+ANCHOR = 48
 
 #: Bytes of text looked at together; a longer text is looked at alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
-#: Bytes of stretches that are sorted together.
+#: Most bytes of stretches that are sorted together, on average.
 PART_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
@@ -196,10 +196,31 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
+class _Stretches:
+    """The stretches of a batch of texts whose anchor may occur elsewhere."""
+
+    def __init__(self, texts: pa.Array, repeated: np.ndarray, length: int, anchor: int):
+        self.pieces: list[bytes] = []
+        found = []
+        for at, data, bounds in _slices(texts):
+            first, last, place, key = anchored_stretches(data, bounds, length, anchor)
+            some = holds(repeated, key)
+            first, last = first[some], last[some]
+            text = np.searchsorted(bounds, first, "right") - 1
+            raw = data.tobytes()
+            self.pieces += [raw[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
+            found.append(np.stack([text + at, first - bounds[text], place[some] - first, key[some].view(np.int64)]))
+        self.text, self.start, self.place, self.anchor = np.concatenate([*found, np.empty((4, 0), np.int64)], axis=1)
+        self.digest = np.frombuffer(b"".join(
+            hashlib.blake2b(piece, digest_size=8).digest() for piece in self.pieces), np.int64)
+
+
 def _sort_part(length: int):
     """Sort the suffixes of one part's stretches; return the runs of repeated strings in each."""
 
     def find(frame: pd.DataFrame) -> pd.DataFrame:
+        times = frame.groupby(["anchor", "digest"])["times"].transform("sum")
+        frame = frame.assign(times=times).drop_duplicates(["anchor", "digest"])
         sizes = frame["bytes"].map(len).to_numpy(np.int64)
         hashes = PrefixHashes(np.frombuffer(b"".join(frame["bytes"]), np.uint8))
         counts = sizes - length + 1
@@ -209,29 +230,26 @@ def _sort_part(length: int):
         # Equal strings have their anchor at the same distance.
         key = frame["anchor"].to_numpy(np.int64).view(np.uint64)[row]
         groups = mixed(key + (frame["place"].to_numpy(np.int64)[row] - offset).astype(np.uint64))
-        found = repeated_starts(hashes, starts, groups, length)
-        found &= frame["times"].to_numpy()[row] == 1
-        step = np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))
-        opens, closes = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+        found = repeated_starts(hashes, starts, groups, length) | (frame["times"].to_numpy()[row] > 1)
         # A run of repeated strings ends with its stretch.
-        borders = np.cumsum(counts)[:-1]
-        borders = borders[found[borders - 1] & found[borders]] if len(borders) else borders
-        opens, closes = np.sort(np.concatenate([opens, borders])), np.sort(np.concatenate([closes, borders]))
+        new = np.diff(row, prepend=-1) != 0
+        opens = np.flatnonzero(found & (new | ~np.roll(found, 1)))
+        closes = np.flatnonzero(found & (np.roll(new, -1) | ~np.roll(found, -1)))
         rows = row[opens]
         return pd.DataFrame({"anchor": frame["anchor"].to_numpy()[rows], "digest": frame["digest"].to_numpy()[rows],
-                             "low": offset[opens], "high": offset[closes - 1]})
+                             "low": offset[opens], "high": offset[closes]})
 
     return find
 
 
 def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """``doc_id, digest, low, high``: the strings starting at ``low`` to ``high`` are repeated.
+    """``doc_id, text_digest, low, high``: the strings starting at ``low`` to ``high`` are repeated.
 
-    ``digest`` is the hash of the text, so repeated rows share their result.
+    ``text_digest`` is the hash of the text, so repeated rows share their result.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty(docs["text"]).cast("binary").alias("text")) \
-        .withColumn("digest", F.xxhash64("text")).where(F.octet_length("text") >= length)
+        .withColumn("text_digest", F.xxhash64("text")).where(F.octet_length("text") >= length)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,37 +259,33 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCH
 
     seen = saved(texts.select("text").mapInArrow(anchors, "anchor long"), "repeated-text")
     repeated = spark.sparkContext.broadcast(hash_filter(seen, "anchor", repeated=True))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = seen.count() * 2 * length // PART_BYTES + 1
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal stretches of a batch are sent once, with their number."""
+        for batch in batches:
+            found = _Stretches(batch.column(0), repeated.value, length, anchor)
+            _, first, times = np.unique(np.stack([found.anchor, found.digest]), axis=1, return_index=True, return_counts=True)
+            yield pa.record_batch([
+                pa.array(found.anchor[first] % parts), pa.array(found.anchor[first]), pa.array(found.digest[first]),
+                pa.array(times), pa.array(found.place[first]), pa.array([found.pieces[i] for i in first], pa.binary())],
+                ["part", "anchor", "digest", "times", "place", "bytes"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, bounds in _slices(batch.column("text")):
-                first, last, place, key = anchored_stretches(data, bounds, length, anchor)
-                some = holds(repeated.value, key)
-                first, last, place, key = first[some], last[some], place[some], key[some]
-                text = np.searchsorted(bounds, first, "right") - 1
-                raw = data.tobytes()
-                yield pa.record_batch([
-                    *(batch.column(c).take(pa.array(text + at)) for c in ("doc_id", "digest")),
-                    pa.array(first - bounds[text]), pa.array(key.view(np.int64)), pa.array(place - first),
-                    pa.array([raw[a:b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())],
-                    ["doc_id", "text_digest", "start", "anchor", "place", "bytes"])
-
-    found = saved(texts.mapInArrow(
-        stretches, f"doc_id {kind}, text_digest long, start long, anchor long, place long, bytes binary")
-        .withColumn("digest", F.xxhash64("bytes")), "repeated-text")
-    distinct = saved(found.groupBy("anchor", "digest").agg(
-        F.count("*").alias("times"), F.any_value("place").alias("place"), F.any_value("bytes").alias("bytes")),
-        "repeated-text")
-    parts = (distinct.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // PART_BYTES + 1
-    several = distinct.where("times > 1").select(
-        "anchor", "digest", F.lit(0).cast("long").alias("low"), (F.octet_length("bytes") - length).cast("long").alias("high"))
-    single = distinct.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInPandas(
-        _sort_part(length), "anchor long, digest long, low long, high long")
-    return found.select("doc_id", "text_digest", "start", "anchor", "digest").join(
-        several.unionByName(single), ["anchor", "digest"]).select(
-        "doc_id", F.col("text_digest").alias("digest"), (F.col("start") + F.col("low")).alias("low"),
-        (F.col("start") + F.col("high")).alias("high"))
+            found = _Stretches(batch.column("text"), repeated.value, length, anchor)
+            yield pa.record_batch([
+                *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "text_digest")),
+                pa.array(found.start), pa.array(found.anchor), pa.array(found.digest)],
+                ["doc_id", "text_digest", "start", "anchor", "digest"])
+
+    runs = texts.select("text").mapInArrow(
+        distinct, "part long, anchor long, digest long, times long, place long, bytes binary") \
+        .groupBy("part").applyInPandas(_sort_part(length), "anchor long, digest long, low long, high long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(places, f"doc_id {kind}, text_digest long, start long, anchor long, digest long").join(
+        runs, ["anchor", "digest"]).select(
+        "doc_id", "text_digest", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
 
 
 def merged_spans(runs, length: int) -> list[list[int]]:
@@ -295,9 +309,9 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, anchor: int = AN
     A NULL text is empty; texts shorter than ``length`` stay whole.  Repeated
     rows repeat each other's text.  Other columns are ignored.
     """
-    runs = repeated_stretches(docs, length, anchor).groupBy("doc_id", "digest").agg(
+    runs = repeated_stretches(docs, length, anchor).groupBy("doc_id", "text_digest").agg(
         F.collect_set(F.struct("low", "high")).alias("runs")) \
-        .select(F.col("doc_id").alias("d"), F.col("digest").alias("h"), "runs")
+        .select(F.col("doc_id").alias("d"), F.col("text_digest").alias("h"), "runs")
     texts = docs.select("doc_id", text_or_empty(docs["text"]).cast("binary").alias("text")) \
         .withColumn("digest", F.xxhash64("text"))
 
