@@ -27,17 +27,18 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.llm.common import text_or_empty
+from driftlens.llm.common import portions, text_or_empty
 from driftlens.sources.tables import read_table
 
 NEVER = 1 << 40
 
 #: Words whose tokens a task remembers; it then starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -73,7 +74,7 @@ class MergeList:
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {a + b: (a, b, i) for i, (a, b) in reversed([*enumerate(merges)])}
         #: Do two tokens stay separate when they meet?
-        self.borders = _Remembered(lambda pair: not self._joined(*pair), 1_000_000)
+        self.borders = _Remembered(lambda pair: not self._joined(*pair), 2 * REMEMBERED_WORDS)
         reached: dict[str, int] = {s: i for s, i in vocab.items() if s not in self.parts}
         for i, (a, b) in enumerate(merges):
             if self.parts[a + b][2] == i and a in reached and b in reached and not self._joined(a, b, i):
@@ -152,6 +153,13 @@ class MergeList:
         return reversed(found)
 
 
+def token_strings(file_text: str) -> dict[int, str]:
+    """The spelling of every token by its id, special tokens included."""
+    spec = json.loads(file_text)
+    return {i: s for s, i in spec["model"]["vocab"].items()} | {
+        t["id"]: t["content"] for t in spec.get("added_tokens", [])}
+
+
 class Tokenizer:
     """Encoder and decoder for a vocabulary file with word ends."""
 
@@ -169,7 +177,6 @@ class Tokenizer:
         self.word_ids = _Remembered(self._word_ids, REMEMBERED_WORDS)
         self.piece_ids = _Remembered(self._piece_ids, REMEMBERED_WORDS)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.tokens = {i: s for s, i in [*model["vocab"].items(), *self.special.items()]}
         self.special_pattern = regex.compile("(" + "|".join(
             map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -237,9 +244,9 @@ class PlainTextDecoder:
         return "".join(out) + self.characters.decode(b"", final)
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(digest: str, source) -> Tokenizer:
-    return Tokenizer(source.text)
+@functools.lru_cache(maxsize=4)
+def _loaded(kind: Callable, source: _Source):
+    return kind(source.text)
 
 
 class _Source:
@@ -258,8 +265,9 @@ class _Source:
     def __hash__(self):
         return hash(self.digest)
 
-    def load(self) -> Tokenizer:
-        return _tokenizer(self.digest, self)
+    def load(self, kind: Callable):
+        """What ``kind`` makes of the file's text."""
+        return _loaded(kind, self)
 
 
 def vocabulary(spark: SparkSession, path: str) -> _Source:
@@ -277,14 +285,18 @@ def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids") -> Data
     row leaves its task.
     """
     source = vocabulary(docs.sparkSession, path)
+    texts = docs.withColumn(ids, text_or_empty(docs["text"]))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = source.load()
-        for batch in texts:
-            yield batch.map(tokenizer.encode)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = source.load(Tokenizer)
+        for batch in portions(batches, ids):
+            at = batch.schema.get_field_index(ids)
+            found = [tokenizer.encode(text.as_py()) for text in batch.column(at)]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
+            yield batch.set_column(at, ids, tokens)
 
-    return docs.withColumn(ids, encode(text_or_empty(docs["text"])))
+    return texts.mapInArrow(encode, texts.withColumn(ids, F.lit(None).cast("array<int>")).schema)
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "token_ids", column: str = "decoded",
@@ -299,7 +311,7 @@ def decode_ids(encoded: DataFrame, path: str, ids: str = "token_ids", column: st
 
     @F.pandas_udf("string")
     def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = source.load().tokens
+        tokens = source.load(token_strings)
         for batch in rows:
             if readable:
                 yield batch.map(lambda r: PlainTextDecoder(tokens).feed(r.tolist(), final=True), na_action="ignore")

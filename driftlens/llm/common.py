@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,18 @@ from driftlens.session import fresh_folder
 WORD_SPACE = " \t\n\x0b\f\r"
 
 
+#: Bytes of text that a task works on at a time.
+PORTION_BYTES = 12 << 20
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut after every :data:`PORTION_BYTES` of the text ``column``, which has no NULLs."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(size // PORTION_BYTES)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder once and return the written table.
 

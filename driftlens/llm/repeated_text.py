@@ -15,7 +15,7 @@ piece in it whose hash is smallest.  Equal strings have equal anchors, and
 neighbouring strings mostly share one, so they travel together as one stretch of
 text.  Stretches whose anchor occurs only once stay where they are, and equal
 stretches are counted before they are sent, so a passage that many texts share
-is sent once per batch of texts.
+is sent once per portion of texts.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.llm.common import saved, text_or_empty
+from driftlens.llm.common import portions, saved, text_or_empty
 from driftlens.llm.hash_filter import hash_filter, holds
 from driftlens.llm.shingles import mixed
 from driftlens.sources.tables import read_table
@@ -262,9 +262,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCH
     parts = seen.count() * 2 * length // PART_BYTES + 1
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal stretches of a batch are sent once, with their number."""
-        for batch in batches:
-            found = _Stretches(batch.column(0), repeated.value, length, anchor)
+        """Equal stretches of a portion are sent once, with their number."""
+        for batch in portions(batches, "text"):
+            found = _Stretches(batch.column("text"), repeated.value, length, anchor)
             _, first, times = np.unique(np.stack([found.anchor, found.digest]), axis=1, return_index=True, return_counts=True)
             yield pa.record_batch([
                 pa.array(found.anchor[first] % parts), pa.array(found.anchor[first]), pa.array(found.digest[first]),
@@ -272,7 +272,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCH
                 ["part", "anchor", "digest", "times", "place", "bytes"])
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             found = _Stretches(batch.column("text"), repeated.value, length, anchor)
             yield pa.record_batch([
                 *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "text_digest")),

@@ -38,7 +38,8 @@ def test_long_words_are_emitted_in_pieces(pair):
 
 def test_decoder_joins_bytes_across_feeds(pair):
     ours, _ = pair
-    decoder = bpe.PlainTextDecoder(ours.tokens)
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        decoder = bpe.PlainTextDecoder(bpe.token_strings(file.read()))
     text = "caf\u00e9 \U0001f600 \u4e2d\u6587 "
     assert "".join(decoder.feed([i]) for i in ours.encode(text).tolist()) == text
 
