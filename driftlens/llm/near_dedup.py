@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from driftlens.llm.common import saved, text_or_empty
 from driftlens.llm.components import connected_components
-from driftlens.llm.hash_filter import filter_of, hash_filter, holds
+from driftlens.llm.hash_filter import filter_of, hash_filter, holds, may_hold
 from driftlens.llm.shingles import SHINGLE_WORDS, mixed, set_hash, shingle_sets
 from driftlens.sources.tables import read_table
 
@@ -222,11 +222,16 @@ class JaccardJoin:
             .select("set_id", "other"), "near-dedup")
         members = table.select("token", F.col("set_id").alias("member"), F.col("size").alias("member_size"),
                                F.col("group").alias("other"))
-        return (table.join(opened, "set_id").join(members, ["token", "other"])
+        # Tokens that the opened group lacks stay behind, all but a few.
+        entry = F.xxhash64("token", "other")
+        in_union = may_hold(self.docs.sparkSession, hash_filter(
+            unions.select(entry.alias("entry")), "entry", repeated=False))
+        return (table.join(opened, "set_id").where(in_union(entry)).join(members, ["token", "other"])
                 .where(self.sizes_fit(F.col("size"), F.col("member_size")))
-                .groupBy(F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b"))
-                .agg(F.countDistinct("token").alias("overlap"), F.min(F.least("size", "member_size")).alias("size"))
-                .where(F.col("overlap") >= tokens_shared(F.col("size"))).select("a", "b"))
+                .groupBy("set_id", "member")
+                .agg(F.count("*").alias("overlap"), F.min(F.least("size", "member_size")).alias("size"))
+                .where(F.col("overlap") >= tokens_shared(F.col("size")))
+                .select(F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct())
 
     def components(self) -> DataFrame:
         """See :func:`near_duplicate_groups`."""
