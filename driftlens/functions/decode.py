@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 # Plain decimal number text: optional sign, digits with an optional
 # fraction, optional exponent, optional surrounding blanks.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # An optional sign followed by decimal digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Schema of the score-vector JSON; elements are read as text first because
 # quoted numbers must count as numbers.
-SCORE_SCHEMA = "struct<concatenate:array<string>>"
+# The text is read as the only element of an array, so that JSON followed by
+# other text is invalid instead of being cut off.
+SCORE_SCHEMA = "array<struct<concatenate:array<string>>>"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,7 +73,8 @@ def packed_number(packed: Column | str, i: Column | int) -> Column:
 
 def score_texts(json_text: Column | str) -> Column:
     """Elements of the ``concatenate`` array as text, NULL if unreadable."""
-    return F.from_json(_col(json_text), SCORE_SCHEMA).getField("concatenate")
+    found = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), SCORE_SCHEMA)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)).getField("concatenate"))
 
 
 def score_vector(json_text: Column | str) -> Column:
@@ -81,7 +84,7 @@ def score_vector(json_text: Column | str) -> Column:
     NULL.  The whole vector is NULL when the text is absent, invalid JSON or
     has no such array.
     """
-    return F.transform(score_texts(json_text), lambda x: x.try_cast("double"))
+    return F.transform(score_texts(json_text), to_double)
 
 
 def score_at(vector: Column | str, i: Column | int) -> Column:

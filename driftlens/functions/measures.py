@@ -42,23 +42,21 @@ def relative_change(base: Column | str, cur: Column | str) -> Column:
 
 
 def order_bucket(value: Column, buckets: int) -> Column:
-    """Order-preserving bucket number of a number, from a bounded set.
-
-    Values in [0, 1) fall into ``buckets`` equal steps numbered 1 to
-    ``buckets``; values of 1 or more are bucketed above those by their
-    binary exponent, and negative values below 0 by the exponent of their
-    magnitude.  The number never decreases as the value grows, so a bucket
-    holds a contiguous range, and a group has at most ``buckets + 2102``
-    buckets whatever the scale of its values.  Running totals over a
-    group's values can thus be cut into a window within each bucket and a
-    window over the small table of bucket totals.
+    """Order-preserving bucket number of a number.
+
+    Every range between two powers of two is cut into ``buckets`` equal
+    steps, for small and large values and on both sides of zero alike.  The
+    number never decreases as the value grows, so a bucket holds a
+    contiguous range, and values that spread over a range of any scale
+    spread over many buckets.  Running totals over a group's values can thus
+    be cut into a window within each bucket and a window over the table of
+    bucket totals.
     """
-    def exponent(x: Column) -> Column:
-        return F.least(F.floor(F.log2(x)), F.lit(1024))
-
-    return (F.when(value < 0, -(exponent(-value) + F.lit(1076)))
-            .when(value >= 1, exponent(value) + F.lit(buckets + 1))
-            .otherwise(F.floor(value * F.lit(float(buckets))) + F.lit(1))).cast("int")
+    size = F.abs(value)
+    exponent = F.greatest(F.least(F.floor(F.log2(size)), F.lit(1023)), F.lit(-1022))
+    step = F.floor((size / F.pow(F.lit(2.0), exponent) - 1) * F.lit(float(buckets)))
+    place = (exponent + 1023) * F.lit(buckets) + F.greatest(F.lit(0), F.least(step, F.lit(buckets - 1)))
+    return F.when(value > 0, place).when(value < 0, -place).otherwise(F.lit(0)).cast("int")
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

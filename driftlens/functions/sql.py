@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from driftlens.functions.decode import NUMBER_PATTERN, SCORE_SCHEMA
 
+SQL_NUMBER = NUMBER_PATTERN.replace("\\", "\\\\")
+
 # Name -> SQL function definition.
 SQL_FUNCTIONS = {
     "packed_value": (
@@ -23,11 +25,13 @@ SQL_FUNCTIONS = {
         "RETURNS DOUBLE "
         "RETURN CASE WHEN get(split(get(split(packed, ','), i), ':'), 1) RLIKE '{pattern}' "
         "THEN try_cast(get(split(get(split(packed, ','), i), ':'), 1) AS DOUBLE) END"
-    ).replace("{pattern}", NUMBER_PATTERN.replace("\\", "\\\\")),
+    ).replace("{pattern}", SQL_NUMBER),
     "score_at": (
         "CREATE OR REPLACE TEMPORARY FUNCTION score_at(json STRING, i INT) "
         "RETURNS DOUBLE "
-        f"RETURN try_cast(get(from_json(json, '{SCORE_SCHEMA}').concatenate, i) AS DOUBLE)"
+        f"RETURN get(transform(CASE WHEN size(from_json(concat('[', json, ']'), '{SCORE_SCHEMA}')) = 1 "
+        f"THEN get(from_json(concat('[', json, ']'), '{SCORE_SCHEMA}'), 0).concatenate END, "
+        f"x -> CASE WHEN x RLIKE '{SQL_NUMBER}' THEN try_cast(x AS DOUBLE) END), i)"
     ),
 }
 

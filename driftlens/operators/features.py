@@ -17,9 +17,6 @@ from driftlens.functions.decode import packed_number, packed_pairs, pair_value,
 
 FEATURE_KEY = "predict_value_feature"
 
-# Upper bound on configuration tables read to the driver.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Slot:
@@ -31,17 +28,9 @@ class Slot:
     monitored: bool
 
 
-def read_config(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a small configuration table, refusing one that is not small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"configuration table has more than {limit} rows")
-    return rows
-
-
 def load_slots(slots: DataFrame) -> list[Slot]:
     """The slot layout, ordered by slot."""
-    rows = read_config(slots.select("slot", "feature", "sentinel", "monitored"))
+    rows = slots.select("slot", "feature", "sentinel", "monitored").collect()
     out = [Slot(int(r.slot), r.feature, None if r.sentinel is None else float(r.sentinel),
                 bool(r.monitored)) for r in rows]
     return sorted(out, key=lambda s: s.slot)

@@ -2,8 +2,9 @@
 
 ``number_rows`` numbers a whole table in a total order without sending it
 through one task: rows are range-partitioned and sorted on the order
-keys, each task numbers its own rows, and a per-partition offset (one row
-per partition, broadcast) makes the numbers global.
+keys and written once, so that their partitions are fixed; a per-partition
+offset (one row per partition, broadcast) then makes each task's own numbers
+global.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftlens.session import fresh_folder
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
@@ -23,15 +26,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    sizes = (ranged.select(F.spark_partition_id().alias("_part"))
-             .groupBy("_part").count())
+    # Range boundaries are sampled anew by every job, so rows and offsets must come from one written table.
+    folder = fresh_folder(spark, "numbered-rows")
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    placed.write.parquet(folder)
+    local = spark.read.schema(placed.schema).parquet(folder)
+    sizes = local.groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0))
                            .alias("_offset"))
-    local = (ranged.sortWithinPartitions(*order)
-             .withColumn("_part", F.spark_partition_id())
-             .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits and the row's position within the partition in the lower 33.
     position = F.col("_offset") + (F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)) + 1

@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def tokens(line: Column | str) -> Column:
     """Array of tokens of a line (see module doc); NULL for space-only lines."""
     line = _col(line)
-    return F.when(~line.rlike("^ +$"), F.split(F.rtrim(line), " ", -1))
+    return F.when(~line.rlike(r"^ +\z"), F.split(F.rtrim(line), " ", -1))
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:

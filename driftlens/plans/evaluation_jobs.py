@@ -7,12 +7,14 @@ grouped by day in one pass instead of one job per day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.functions.decode import char_code_at as char_code, score_texts, score_vector
+from driftlens.functions.decode import char_code_at as char_code, score_texts, score_vector, to_double
 from driftlens.operators.evaluation import (
     auc_per_key,
     labelled_scores,
@@ -104,20 +106,21 @@ def log_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_auc_backfill(spark: SparkSession, root: str, output: str | None = None,
-                       days_per_run: int = 7) -> DataFrame:
+                       days_per_run: int | None = None, rerun: Sequence[str] = ()) -> DataFrame:
     """AUC of every log day, written per day and restartable.
 
-    Days already present in the output are skipped; the remaining days are
-    computed in groups of ``days_per_run`` with one distributed plan per
-    group, each committed atomically, so a stopped run loses at most the
-    group in flight.  Returns the whole written table.
+    Days already present in the output are skipped unless ``rerun`` names
+    them; then they are computed anew and replaced.  All days are computed by
+    one plan and committed together, or ``days_per_run`` at a time, so that a
+    stopped run loses the group in flight only.  Returns the whole written table.
     """
     path = output or job_folder(spark, "coupon_auc_backfill", root)
     done = written_values(spark, path, "dt")
     days = sorted(r.dt for r in log_days(spark, root).collect())
-    todo = [d for d in days if d not in done]
-    for i in range(0, len(todo), days_per_run):
-        chunk = todo[i:i + days_per_run]
+    todo = [d for d in days if d not in done or d in rerun]
+    step = days_per_run or max(1, len(todo))
+    for i in range(0, len(todo), step):
+        chunk = todo[i:i + step]
         expected = spark.createDataFrame([(d,) for d in chunk], "dt string")
         rows = all_days_labelled_scores(spark, root, chunk)
         write_partitions(auc_per_key(expected, rows, ["dt"]), path, ["dt"])
@@ -139,7 +142,7 @@ def decode_score_vectors(spark: SparkSession, root: str) -> DataFrame:
     vec = log.select("log_id", score_texts(F.col("param").getItem("predict_value")).alias("_t")) \
         .dropDuplicates(["log_id"])
     return vec.select("log_id", F.posexplode("_t").alias("idx", "_e")).select(
-        "log_id", F.col("idx").cast("int"), F.col("_e").try_cast("double").alias("score"))
+        "log_id", F.col("idx").cast("int"), to_double("_e").alias("score"))
 
 
 def select_offers_in_range(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:

@@ -8,11 +8,12 @@ expressions and aggregate per day and feature.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftlens.functions.measures import array_text, fixed_text, flatten_text
+from driftlens.functions.measures import array_text, fixed_text, flatten_text, percent_of, relative_change
 from driftlens.operators.alerts import (
     compare_paired,
     drift_alerts,
@@ -20,7 +21,6 @@ from driftlens.operators.alerts import (
     report_lines,
     running_features,
 )
-from driftlens.operators.drift import missing_drift
 from driftlens.operators.features import (
     expand_features,
     feature_values,
@@ -36,7 +36,7 @@ from driftlens.operators.profile import (
     to_long_statistics,
 )
 from driftlens.functions.decode import packed_value
-from driftlens.plans.io import read_written, write_partitions
+from driftlens.plans.io import read_written, with_markers, write_partitions
 from driftlens.session import job_folder
 from driftlens.sources.tables import as_date, partition_date, read_table, scan_day, scan_days
 
@@ -87,8 +87,10 @@ def _paired_days(spark: SparkSession, root: str, base_day: str, cur_day: str,
     """Both days' profiles side by side, from one scan and one profile aggregate."""
     base_day, cur_day = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     prof = day_profiles(spark, root, [base_day, cur_day], features)
-    sided = prof.withColumn("side", F.when(F.col("dt") == base_day, "base").otherwise("cur"))
-    return pair_sides(sided)
+    # A day compared with itself is both sides.
+    sides = F.filter(F.array(F.when(F.col("dt") == base_day, "base"), F.when(F.col("dt") == cur_day, "cur")),
+                     lambda side: side.isNotNull())
+    return pair_sides(prof.withColumn("side", F.explode(sides)))
 
 
 def compare_days(spark: SparkSession, root: str, base_day: str = BASE_DAY,
@@ -123,9 +125,10 @@ def daily_feature_drift_alerts(spark: SparkSession, root: str, base_day: str = B
     path = output or job_folder(spark, "feature_drift_alerts", root)
     b, c = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     table = alerts.drop("breaches").withColumn("base_dt", F.lit(b)).withColumn("cur_dt", F.lit(c))
-    write_partitions(table.coalesce(1), path, ["base_dt", "cur_dt"])
+    parts = ["base_dt", "cur_dt"]
+    write_partitions(with_markers(table, [(b, c)], parts).coalesce(1), path, parts)
     written = read_written(spark, path, ALERT_TABLE_SCHEMA) \
-        .where((F.col("base_dt") == b) & (F.col("cur_dt") == c))
+        .where((F.col("base_dt") == b) & (F.col("cur_dt") == c) & F.col("rank").isNotNull())
     return written.select(F.col("rank").cast("int"), "feature", "missing_change_pct",
                           "severity", "detail")
 
@@ -174,10 +177,17 @@ def breach_text_join(spark: SparkSession, root: str, base_day: str = BASE_DAY,
 def daily_missing_rate_drift(spark: SparkSession, root: str, base_day: str = BASE_DAY,
                              cur_day: str = CUR_DAY) -> DataFrame:
     """Sentinel missing rate of each monitored feature on both days, and its change."""
-    paired = _paired_days(spark, root, base_day, cur_day, None)
-    return missing_drift(paired.select("feature", F.col("b_missing_pct").alias("missing_pct")),
-                         paired.select("feature", F.col("c_missing_pct").alias("missing_pct")),
-                         ["feature"], expected_features(spark, root))
+    base_day, cur_day = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
+    missing = F.coalesce(F.col("value") == F.col("sentinel"), F.lit(False))
+
+    def rate(day: str) -> Column:
+        rows = F.count_if(F.col("dt") == day)
+        return F.round(percent_of(F.count_if((F.col("dt") == day) & missing), rows), 6)
+
+    rates = day_feature_values(spark, root, sorted({base_day, cur_day})).groupBy("feature").agg(
+        rate(base_day).alias("base_pct"), rate(cur_day).alias("cur_pct"))
+    return expected_features(spark, root).join(rates, "feature", "left").select(
+        "feature", "base_pct", "cur_pct", relative_change("base_pct", "cur_pct").alias("change_pct"))
 
 
 def numeric_feature_profile(spark: SparkSession, root: str, day: str = BASE_DAY) -> DataFrame:
@@ -292,12 +302,13 @@ def all_pair_alerts(spark: SparkSession, root: str, days: list[str],
 
 
 def drift_alerts_backfill(spark: SparkSession, root: str, output: str | None = None,
-                          days_per_run: int = 7) -> DataFrame:
+                          days_per_run: int | None = None, rerun: Sequence[str] = ()) -> DataFrame:
     """Day-over-day alerts for every consecutive pair of log days, restartable.
 
-    Days already written are skipped; the rest are computed in groups of
-    ``days_per_run`` days, each group one plan and one atomic commit of its
-    ``dt`` partitions.  Returns the whole alert table.
+    Days already computed, with or without alerts, are skipped unless
+    ``rerun`` names them; then their alerts are replaced.  The rest are computed
+    by one plan and one atomic commit of their ``dt`` partitions, or
+    ``days_per_run`` at a time.  Returns the whole alert table.
     """
     from driftlens.plans.io import written_values
     from driftlens.sources.tables import read_table as _read
@@ -307,15 +318,16 @@ def drift_alerts_backfill(spark: SparkSession, root: str, output: str | None = N
     all_days = sorted(r.dt for r in _read(spark, root, "model_log")
                       .select("year", "month", "day").distinct()
                       .select(partition_date().alias("dt")).collect())
-    todo = [d for d in all_days[1:] if d not in done]
-    for i in range(0, len(todo), days_per_run):
-        chunk = todo[i:i + days_per_run]
-        alerts = all_pair_alerts(spark, root, chunk).drop("breaches")
+    todo = [d for d in all_days[1:] if d not in done or d in rerun]
+    step = days_per_run or max(1, len(todo))
+    for i in range(0, len(todo), step):
+        chunk = todo[i:i + step]
+        alerts = with_markers(all_pair_alerts(spark, root, chunk).drop("breaches"), [(d,) for d in chunk], ["dt"])
         write_partitions(alerts.repartition("dt"), path, ["dt"])
     if not (todo or done):
         return spark.createDataFrame([], BACKFILL_SCHEMA).select(
             "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
-    return read_written(spark, path, BACKFILL_SCHEMA).select(
+    return read_written(spark, path, BACKFILL_SCHEMA).where("rank is not null").select(
         "dt", "rank", "feature", "missing_change_pct", "severity", "detail")
 
 

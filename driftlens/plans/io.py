@@ -20,6 +20,17 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
      .parquet(path))
 
 
+def with_markers(df: DataFrame, computed: Sequence[tuple], partition_by: Sequence[str]) -> DataFrame:
+    """``df`` plus one row for each ``computed`` partition, with NULL in all other columns.
+
+    A partition without results is then written too: it replaces what an
+    earlier run left there, and a restart knows that it is done.
+    """
+    schema = ", ".join(f"`{c}` string" for c in partition_by)
+    markers = df.sparkSession.createDataFrame([*computed], schema)
+    return df.unionByName(markers, allowMissingColumns=True)
+
+
 def written_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Partition values already committed below ``path`` (from the file listing)."""
     try:

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.operators.evaluation import auc_per_key, labelled_scores, offers_in_range, predictions
+from driftlens.operators.evaluation import auc_per_key, labelled_scores, predictions
 from driftlens.operators.evaluation import with_outcome_flag
 from driftlens.operators.features import feature_values, load_slots, monitored
 from driftlens.plans.io import read_written, write_partitions
@@ -89,7 +89,8 @@ def _coupon_events(spark: SparkSession, root: str, with_log: bool,
     events = offers.unionByName(outcomes, allowMissingColumns=True)
     if with_log:
         log = _stream(spark, root, "model_log", max_files_per_trigger) \
-            .select(F.lit("log").alias("source"), partition_date().alias("dt"), "log_id", "param")
+            .select(F.lit("log").alias("source"), partition_date().alias("dt"), "log_id",
+                    F.map_filter("param", lambda key, _: key.isin("id", "predict_value")).alias("param"))
         events = events.unionByName(log, allowMissingColumns=True)
     return events
 
@@ -127,17 +128,19 @@ def label_join_stream(spark: SparkSession, root: str, output: str | None = None,
     """Per offer day, offers in range with and without a redeemed outcome.
 
     Output: ``dt, positives, negatives``; every in-range offer row counts
-    once, and repeated outcome rows do not multiply offers.
+    once, and repeated outcome rows do not multiply offers.  A day whose
+    offers are all out of range has zero counts.
     """
     folder = output or job_folder(spark, "label_join_stream", root)
 
     def recompute(stored: DataFrame, days: list[str]) -> DataFrame:
-        offers = offers_in_range(_stored(stored, "offer", ["dt", "id", "coupon"]), lo, hi)
+        offers = _stored(stored, "offer", ["dt", "id", "coupon"])
         outcomes = _stored(stored, "outcome", ["dt", "id", "fin"])
         flagged = with_outcome_flag(offers, outcomes, ["dt", "id"], "fin")
+        counted = F.coalesce(F.col("coupon").between(lo, hi), F.lit(False))
         return flagged.groupBy("dt").agg(
-            F.count_if(F.col("fin") == 1).alias("positives"),
-            F.count_if(F.col("fin") == 0).alias("negatives")) \
+            F.count_if(counted & (F.col("fin") == 1)).alias("positives"),
+            F.count_if(counted & (F.col("fin") == 0)).alias("negatives")) \
             .select("positives", "negatives", "dt")
 
     results = _store_and_recompute(
