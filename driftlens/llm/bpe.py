@@ -24,6 +24,7 @@ import os
 import unicodedata
 from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ from driftlens.sources.tables import read_table
 NEVER = 1 << 40
 
 #: Words whose tokens a task remembers; it then starts afresh.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -181,12 +182,16 @@ class Tokenizer:
             map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split).findall
+        #: Is a run of letters one word?
+        self.letters_join = self.words(ascii_lowercase) == [ascii_lowercase]
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         symbols = word.encode().decode("latin-1").translate(self.symbols)
         return tuple(map(self.vocab.__getitem__, self.merges.encode(symbols)))
 
     def _piece_ids(self, piece: str) -> tuple[int, ...]:
+        if self.letters_join and piece.isascii() and piece.isalpha():
+            return self.word_ids[piece.lower()]
         # Lower case letter by letter: no special form for a sigma that ends a word.
         plain = unicodedata.normalize("NFC", piece).replace("\u03a3", "\u03c3").lower()
         return tuple(itertools.chain.from_iterable(map(self.word_ids.__getitem__, self.words(plain))))
@@ -277,15 +282,23 @@ def vocabulary(spark: SparkSession, path: str) -> _Source:
     return _Source(spark.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest())
 
 
-def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids", decoded: str | None = None,
+                     readable: bool = False) -> DataFrame:
     """``docs`` with the token ids of every whole text in the column ``ids``.
 
-    NULL and empty texts have no tokens.  All other columns stay; one that is
-    already called ``ids`` is replaced.  Rows do not affect each other, and no
-    row leaves its task.
+    With ``decoded``, a column of that name holds the text that the ids stand
+    for, as :func:`decode_ids` gives it, from the same pass.
+
+    NULL and empty texts have no tokens.  All other columns stay; one that
+    already has the name of a new one is replaced.  Rows do not affect each
+    other, and no row leaves its task.
     """
     source = vocabulary(docs.sparkSession, path)
     texts = docs.withColumn(ids, text_or_empty(docs["text"]))
+    result = texts.withColumn(ids, F.lit(None).cast("array<int>"))
+    if decoded:
+        texts = texts.withColumn(decoded, F.lit(None).cast("string"))
+        result = result.withColumn(decoded, F.lit(None).cast("string"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = source.load(Tokenizer)
@@ -294,9 +307,21 @@ def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids") -> Data
             found = [tokenizer.encode(text.as_py()) for text in batch.column(at)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
-            yield batch.set_column(at, ids, tokens)
+            batch = batch.set_column(at, ids, tokens)
+            if decoded:
+                spelled = source.load(token_strings)
+                batch = batch.set_column(batch.schema.get_field_index(decoded), decoded, pa.array(
+                    [decode_text(spelled, one, readable) for one in found], pa.string()))
+            yield batch
+
+    return texts.mapInArrow(encode, result.schema)
 
-    return texts.mapInArrow(encode, texts.withColumn(ids, F.lit(None).cast("array<int>")).schema)
+
+def decode_text(tokens: dict[int, str], ids: np.ndarray, readable: bool) -> str:
+    """The text of one document's token ids."""
+    if readable:
+        return PlainTextDecoder(tokens).feed(ids.tolist(), final=True)
+    return TokenStringDecoder(tokens).feed(ids.tolist())
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "token_ids", column: str = "decoded",
@@ -313,10 +338,7 @@ def decode_ids(encoded: DataFrame, path: str, ids: str = "token_ids", column: st
     def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = source.load(token_strings)
         for batch in rows:
-            if readable:
-                yield batch.map(lambda r: PlainTextDecoder(tokens).feed(r.tolist(), final=True), na_action="ignore")
-            else:
-                yield batch.map(lambda r: TokenStringDecoder(tokens).feed(r.tolist()), na_action="ignore")
+            yield batch.map(lambda one: decode_text(tokens, one, readable), na_action="ignore")
 
     return encoded.withColumn(column, decode(F.col(ids)))
 
@@ -330,8 +352,7 @@ def token_digests(spark: SparkSession, root: str, path: str | None = None) -> Da
     """Encode and decode every document in folder ``root``; return sizes and digests."""
     path = path or default_vocabulary()
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs, path).drop("text")
-    return decode_ids(encoded, path).select(
+    return encode_documents(docs, path, decoded="text").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
