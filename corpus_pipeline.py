@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftlens.llm.bpe import decode_ids, default_vocabulary, encode_documents
+from driftlens.llm.bpe import default_vocabulary, encode_documents
 from driftlens.llm.common import saved
 from driftlens.llm.exact_dedup import drop_exact_copies
 from driftlens.llm.near_dedup import drop_near_duplicates
@@ -40,8 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and the text that these stand for in place of the original."""
-    path = default_vocabulary()
-    return decode_ids(encode_documents(docs, path).drop("text"), path, column="text", readable=True)
+    return encode_documents(docs, default_vocabulary(), decoded="text", readable=True)
 
 
 STAGES = [
