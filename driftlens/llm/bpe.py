@@ -302,7 +302,7 @@ def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids", decoded
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = source.load(Tokenizer)
-        for batch in portions(batches, ids):
+        for batch in portions(batches, ids, 4 << 20):
             at = batch.schema.get_field_index(ids)
             found = [tokenizer.encode(text.as_py()) for text in batch.column(at)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)

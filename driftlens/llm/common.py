@@ -21,11 +21,11 @@ WORD_SPACE = " \t\n\x0b\f\r"
 PORTION_BYTES = 12 << 20
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut after every :data:`PORTION_BYTES` of the text ``column``, which has no NULLs."""
+def portions(batches: Iterator[pa.RecordBatch], column: str, most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut after about ``most`` bytes of the text ``column``, which has no NULLs."""
     for batch in batches:
         size = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(size // PORTION_BYTES)) + 1).tolist(), len(batch)]
+        cuts = [0, *(np.flatnonzero(np.diff(size // most)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 

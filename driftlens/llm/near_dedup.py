@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftlens.llm.common import saved, text_or_empty
+from driftlens.llm.common import portions, saved, text_or_empty
 from driftlens.llm.components import connected_components
 from driftlens.llm.hash_filter import filter_of, hash_filter, holds, may_hold
 from driftlens.llm.shingles import SHINGLE_WORDS, mixed, set_hash, shingle_sets
@@ -41,6 +41,9 @@ from driftlens.sources.tables import read_table
 #: Shingles that sort last: this many of the most frequent ones.
 FREQUENT_SHINGLES = 1 << 18
 
+#: Bytes of text whose shingles a task holds at a time.
+SLICE_TEXT = 4 << 20
+
 #: Independent min-hashes by which a set finds leaders.
 MIN_HASHES = 4
 
@@ -59,7 +62,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """A filter that holds the most frequent shingles of the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text", SLICE_TEXT):
             sets = _distinct_sets(batch.column(0), words)
             if sets:
                 found, times = np.unique(np.concatenate([*sets.values()]), return_counts=True)
@@ -101,7 +104,7 @@ class JaccardJoin:
                               + [T.StructField(f"key{k}", T.LongType()) for k in range(MIN_HASHES)])
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches, "text", SLICE_TEXT):
                 rows = []
                 for s in shingle_sets(batch.column(1), words):
                     keys = [mixed(s + np.uint64(k)).min().view(np.int64) for k in range(MIN_HASHES)] if len(s) else \
@@ -110,7 +113,7 @@ class JaccardJoin:
                 columns = zip(*rows) if rows else [[]] * (2 + MIN_HASHES)
                 yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], schema.names)
 
-        return saved(self.docs.select("doc_id", text_or_empty(self.docs["text"])).mapInArrow(sign, schema),
+        return saved(self.docs.select("doc_id", text_or_empty(self.docs["text"]).alias("text")).mapInArrow(sign, schema),
                      "near-dedup")
 
     def leader_pairs(self, sets: DataFrame) -> DataFrame:
@@ -135,7 +138,7 @@ class JaccardJoin:
         shared = self.docs.sparkSession.sparkContext.broadcast(hash_filter(wanted, "node", repeated=False))
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches, "text", SLICE_TEXT):
                 sets = _distinct_sets(batch.column(0), words)
                 names = np.fromiter(sets, np.int64, len(sets))
                 names = names[holds(shared.value, names.view(np.uint64))]
@@ -163,7 +166,7 @@ class JaccardJoin:
         frequent = self.docs.sparkSession.sparkContext.broadcast(frequent_shingles(self.texts, words))
 
         def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches, "text", SLICE_TEXT):
                 tokens, names = [], []
                 for name, s in _distinct_sets(batch.column(0), words).items():
                     often = holds(frequent.value, s)
