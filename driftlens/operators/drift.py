@@ -66,12 +66,14 @@ def numeric_drift(base: DataFrame, cur: DataFrame, keys: Sequence[str],
 
 def category_shares(base: DataFrame, cur: DataFrame, base_total: Column,
                     cur_total: Column, keys: Sequence[str] = ("feature",),
-                    category: str = "category", places: int | None = 5) -> DataFrame:
+                    category: str = "category", places: int | None = 5,
+                    null_safe: bool = True) -> DataFrame:
     """Share of rows per category on each side, aligned by category.
 
     ``base`` and ``cur`` are long tables with one row per input row and
     field (``keys..., category``).  Both sides are tagged, unioned and
-    grouped once; NULL is one category that matches NULL on the other side.
+    grouped once; NULL is one category that matches NULL on the other side,
+    or, without ``null_safe``, one category on each side that matches nothing.
     A category seen on one side only has a NULL share on the other.
     Shares are ``100 * rows / total``, rounded half to even when
     ``places`` is given.
@@ -79,7 +81,8 @@ def category_shares(base: DataFrame, cur: DataFrame, base_total: Column,
     tagged = (base.select(*keys, F.col(category).alias("category"), F.lit(True).alias("_base"))
               .unionByName(cur.select(*keys, F.col(category).alias("category"),
                                       F.lit(False).alias("_base"))))
-    counts = tagged.groupBy(*keys, "category").agg(
+    apart = F.when(F.col("category").isNull() & F.lit(not null_safe), F.col("_base"))
+    counts = tagged.groupBy(*keys, "category", apart.alias("_apart")).agg(
         F.count_if(F.col("_base")).alias("base_n"),
         F.count_if(~F.col("_base")).alias("cur_n"))
 

@@ -131,20 +131,21 @@ def to_long_statistics(profile: DataFrame, keys: Sequence[str],
     return profile.unpivot(list(keys), list(statistics), "statistic", "value")
 
 
-def feature_profile(values: DataFrame, keys: Sequence[str],
-                    stddev_places: int | None = 6) -> DataFrame:
+def feature_profile(values: DataFrame, keys: Sequence[str], stddev_places: int | None = 6,
+                    exclude_sentinel: bool = True) -> DataFrame:
     """Per group and feature: rows, missing rate and statistics of present values.
 
     ``values`` is the long feature table (``feature``, ``sentinel``,
     ``value``, plus ``keys``).  A value equal to its sentinel is missing;
     NULL values count only as rows.  Output columns: ``keys..., feature, n,
     missing_pct, mean, stddev, p25, p50, p75`` with the missing rate
-    ``100 * sentinel rows / rows`` rounded to 6 places.
+    ``100 * sentinel rows / rows`` rounded to 6 places.  Without
+    ``exclude_sentinel`` the sentinels enter the statistics as plain values.
     """
     groups = [*keys, "feature", "sentinel"]
     counts = values.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("_count"))
     v = F.col("value")
-    is_sentinel = F.coalesce(v == F.col("sentinel"), F.lit(False))
+    is_sentinel = F.coalesce(v == F.col("sentinel"), F.lit(False)) & F.lit(exclude_sentinel)
     clean = F.when(~is_sentinel & ~F.isnan(v), v)
     raw_sentinel = F.coalesce(F.col("_raw") == F.col("sentinel"), F.lit(False))
     extra = [F.sum("_c").alias("n"),

@@ -76,17 +76,17 @@ def expected_features(spark: SparkSession, root: str, features: list[str] | None
 
 
 def day_profiles(spark: SparkSession, root: str, days: list[str] | None = None,
-                 features: list[str] | None = None) -> DataFrame:
+                 features: list[str] | None = None, exclude_sentinel: bool = True) -> DataFrame:
     """Feature profile per partition day (``dt``) and monitored feature."""
     values = day_feature_values(spark, root, days, features)
-    return feature_profile(values, ["dt"])
+    return feature_profile(values, ["dt"], exclude_sentinel=exclude_sentinel)
 
 
 def _paired_days(spark: SparkSession, root: str, base_day: str, cur_day: str,
-                 features: list[str] | None) -> DataFrame:
+                 features: list[str] | None, exclude_sentinel: bool = True) -> DataFrame:
     """Both days' profiles side by side, from one scan and one profile aggregate."""
     base_day, cur_day = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
-    prof = day_profiles(spark, root, [base_day, cur_day], features)
+    prof = day_profiles(spark, root, [base_day, cur_day], features, exclude_sentinel)
     # A day compared with itself is both sides.
     sides = F.filter(F.array(F.when(F.col("dt") == base_day, "base"), F.when(F.col("dt") == cur_day, "cur")),
                      lambda side: side.isNotNull())
@@ -94,18 +94,19 @@ def _paired_days(spark: SparkSession, root: str, base_day: str, cur_day: str,
 
 
 def compare_days(spark: SparkSession, root: str, base_day: str = BASE_DAY,
-                 cur_day: str = CUR_DAY, features: list[str] | None = None) -> DataFrame:
+                 cur_day: str = CUR_DAY, features: list[str] | None = None,
+                 exclude_sentinel: bool = True) -> DataFrame:
     """Missing rates and statistic differences of two log days, per feature."""
-    paired = _paired_days(spark, root, base_day, cur_day, features)
+    paired = _paired_days(spark, root, base_day, cur_day, features, exclude_sentinel)
     return compare_paired(expected_features(spark, root, features), paired)
 
 
 def feature_drift_alerts(spark: SparkSession, root: str, base_day: str = BASE_DAY,
                          cur_day: str = CUR_DAY, missing_threshold: float = THRESHOLD,
                          stat_threshold: float = THRESHOLD, features: list[str] | None = None,
-                         severity: str = "max") -> DataFrame:
+                         severity: str = "max", exclude_sentinel: bool = True) -> DataFrame:
     """Ranked drift alerts of ``cur_day`` against ``base_day`` (with the breach list)."""
-    compared = compare_days(spark, root, base_day, cur_day, features)
+    compared = compare_days(spark, root, base_day, cur_day, features, exclude_sentinel)
     return drift_alerts(compared, [], missing_threshold, stat_threshold, severity)
 
 
@@ -113,7 +114,7 @@ def daily_feature_drift_alerts(spark: SparkSession, root: str, base_day: str = B
                                cur_day: str = CUR_DAY, missing_threshold: float = THRESHOLD,
                                stat_threshold: float = THRESHOLD,
                                features: list[str] | None = None, severity: str = "max",
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None, exclude_sentinel: bool = True) -> DataFrame:
     """Day-over-day drift job: write the day pair's alert table and return it.
 
     Output: ``rank, feature, missing_change_pct, severity, detail``.  The
@@ -121,7 +122,7 @@ def daily_feature_drift_alerts(spark: SparkSession, root: str, base_day: str = B
     replaces it.
     """
     alerts = feature_drift_alerts(spark, root, base_day, cur_day, missing_threshold,
-                                  stat_threshold, features, severity)
+                                  stat_threshold, features, severity, exclude_sentinel)
     path = output or job_folder(spark, "feature_drift_alerts", root)
     b, c = as_date(base_day).isoformat(), as_date(cur_day).isoformat()
     table = alerts.drop("breaches").withColumn("base_dt", F.lit(b)).withColumn("cur_dt", F.lit(c))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from driftlens.functions.decode import score_vector, to_double, to_int32
 from driftlens.functions.measures import order_bucket
 from driftlens.functions.sql import register_sql_functions
+from driftlens.operators.drift import category_shares
 from driftlens.operators.ordering import number_rows
+from driftlens.operators.profile import feature_profile
 from driftlens.operators.skew import pair_category_shares
 from driftlens.operators.text import tokenize
 from driftlens.plans import feature_jobs as fj
@@ -101,3 +103,22 @@ def test_shares_of_very_many_groups(spark):
     shares = pair_category_shares(base, cur, [("x", "y")], by=["g"])
     assert {tuple(r) for r in shares.groupBy("category", "diff_points").count().collect()} == \
         {("a", 50.0, 12_000), ("b", 50.0, 12_000)}
+
+
+def test_sentinels_can_enter_the_statistics(spark):
+    values = spark.createDataFrame([("f", -1.0, v) for v in (-1.0, 1.0, 3.0)], "feature string, sentinel double, value double")
+    without, plain = (feature_profile(values, [], exclude_sentinel=flag).first() for flag in (True, False))
+    assert (without["mean"], plain["mean"]) == (2.0, 1.0)
+    assert without.missing_pct == plain.missing_pct == 33.333333
+
+
+def test_missing_categories_can_stay_apart(spark):
+    base = spark.createDataFrame([("f", None), ("f", "a")], "feature string, category string")
+    cur = spark.createDataFrame([("f", None), ("f", "a")], "feature string, category string")
+
+    def shares(null_safe):
+        found = category_shares(base, cur, F.lit(2), F.lit(2), null_safe=null_safe)
+        return sorted(((r.category, r.base_pct, r.cur_pct) for r in found.collect()), key=repr)
+
+    assert shares(True) == [("a", 50.0, 50.0), (None, 50.0, 50.0)]
+    assert shares(False) == [("a", 50.0, 50.0), (None, 50.0, None), (None, None, 50.0)]
