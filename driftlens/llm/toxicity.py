@@ -135,8 +135,8 @@ def train(labelled: DataFrame, fairness: float = 1.0, most_rows: int = TRAINING_
             counts = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 counts[toxic].update(text_features(text))
-            rows = [(f, n, counts[0][f]) for f, n in counts[1].items()]
-            rows += [(f, 0, n) for f, n in counts[0].items() if n > 4 and f not in counts[1]]
+            # Every count is passed on: one that is small here may be large over all batches.
+            rows = [(f, counts[1][f], counts[0][f]) for f in counts[0].keys() | counts[1].keys()]
             yield pd.DataFrame(rows, columns=["feature", "toxic", "clean"])
 
     sizes = dict(map(tuple, sample.groupBy("toxic").count().collect()))

@@ -37,6 +37,19 @@ def test_recognises_stems_under_unseen_endings(spark):
     assert 0 <= score("") < 0.5
 
 
+def test_features_do_not_depend_on_how_rows_are_dealt(spark):
+    rows = labelled(spark, sentences(6, 600))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    together = toxicity.train(rows).weights.keys()
+    try:
+        spark.conf.set(size, "10")
+        apart = toxicity.train(rows).weights.keys()
+    finally:
+        spark.conf.set(size, usual)
+    assert apart == together
+
+
 def test_penalty_removes_the_reaction_to_a_group(spark):
     rows = labelled(spark, sentences(3, 1500, "muslims", 0.8))
     text = " ".join(PLAIN[:8])
