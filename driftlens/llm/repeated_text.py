@@ -16,6 +16,10 @@ neighbouring strings mostly share one, so they travel together as one stretch of
 text.  Stretches whose anchor occurs only once stay where they are, and equal
 stretches are counted before they are sent, so a passage that many texts share
 is sent once per portion of texts.
+
+Where a common passage begins or ends, every text adds a stretch of its own with
+the same anchor.  The strings of such a crowded anchor travel one by one, as
+digests dealt by their own value, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -46,6 +50,12 @@ SLICE_BYTES = 1 << 18
 #: Most bytes of stretches that are sorted together, on average.
 PART_BYTES = 1 << 21
 
+#: One in so many different stretches is counted to find crowded anchors.
+COUNTED = 16
+
+#: Bytes that a string sent as a digest takes in its part.
+DIGEST_BYTES = 48
+
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -197,22 +207,34 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 class _Stretches:
-    """The stretches of a batch of texts whose anchor may occur elsewhere."""
+    """The stretches of a batch of texts whose anchor may occur elsewhere.
 
-    def __init__(self, texts: pa.Array, repeated: np.ndarray, length: int, anchor: int):
+    Those of a ``crowded`` anchor are cut into single strings, without their bytes.
+    """
+
+    def __init__(self, texts: pa.Array, repeated: np.ndarray, crowded: np.ndarray, length: int, anchor: int):
         self.pieces: list[bytes] = []
-        found = []
+        digests, found = [], []
         for at, data, bounds in _slices(texts):
             first, last, place, key = anchored_stretches(data, bounds, length, anchor)
             some = holds(repeated, key)
-            first, last = first[some], last[some]
+            first, last, place, key = first[some], last[some], place[some], key[some].view(np.int64)
+            single = np.isin(key, crowded)
+            strings = np.where(single, last - first + 1, 1)
+            offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+            first, last, place, key, single = (np.repeat(x, strings) for x in (first, last, place, key, single))
+            first = first + offset
+            last = np.where(single, first, last)
             text = np.searchsorted(bounds, first, "right") - 1
             raw = data.tobytes()
-            self.pieces += [raw[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
-            found.append(np.stack([text + at, first - bounds[text], place[some] - first, key[some].view(np.int64)]))
-        self.text, self.start, self.place, self.anchor = np.concatenate([*found, np.empty((4, 0), np.int64)], axis=1)
-        self.digest = np.frombuffer(b"".join(
-            hashlib.blake2b(piece, digest_size=8).digest() for piece in self.pieces), np.int64)
+            for a, b, alone in zip(first.tolist(), last.tolist(), single.tolist()):
+                piece = raw[a:b + length]
+                digests.append(hashlib.blake2b(piece, digest_size=8).digest())
+                self.pieces.append(b"" if alone else piece)
+            found.append(np.stack([text + at, first - bounds[text], place - first, key, single]))
+        self.text, self.start, self.place, self.anchor, self.single = np.concatenate(
+            [*found, np.empty((5, 0), np.int64)], axis=1)
+        self.digest = np.frombuffer(b"".join(digests), np.int64)
 
 
 def _sort_part(length: int):
@@ -221,6 +243,11 @@ def _sort_part(length: int):
     def find(frame: pd.DataFrame) -> pd.DataFrame:
         times = frame.groupby(["anchor", "digest"])["times"].transform("sum")
         frame = frame.assign(times=times).drop_duplicates(["anchor", "digest"])
+        single = frame["bytes"].map(len) == 0
+        alone = frame.loc[single & (frame["times"] > 1), ["anchor", "digest"]].assign(low=0, high=0)
+        frame = frame[~single]
+        if frame.empty:
+            return alone
         sizes = frame["bytes"].map(len).to_numpy(np.int64)
         hashes = PrefixHashes(np.frombuffer(b"".join(frame["bytes"]), np.uint8))
         counts = sizes - length + 1
@@ -236,55 +263,77 @@ def _sort_part(length: int):
         opens = np.flatnonzero(found & (new | ~np.roll(found, 1)))
         closes = np.flatnonzero(found & (np.roll(new, -1) | ~np.roll(found, -1)))
         rows = row[opens]
-        return pd.DataFrame({"anchor": frame["anchor"].to_numpy()[rows], "digest": frame["digest"].to_numpy()[rows],
+        runs = pd.DataFrame({"anchor": frame["anchor"].to_numpy()[rows], "digest": frame["digest"].to_numpy()[rows],
                              "low": offset[opens], "high": offset[closes]})
+        return pd.concat([runs, alone])
 
     return find
 
 
-def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """``doc_id, text_digest, low, high``: the strings starting at ``low`` to ``high`` are repeated.
+def crowded_anchors(seen: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """Anchors whose different stretches alone would fill a part, and about how many stretches they have.
 
-    ``text_digest`` is the hash of the text, so repeated rows share their result.
+    The count is an estimate; it decides only how strings travel, not which are found.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", text_or_empty(docs["text"]).cast("binary").alias("text")) \
-        .withColumn("text_digest", F.xxhash64("text")).where(F.octet_length("text") >= length)
+    counts = seen.where("stretch is not null").distinct().groupBy("anchor").count() \
+        .where(F.col("count") * COUNTED * 2 * length > PART_BYTES).collect()
+    return np.array([r["anchor"] for r in counts], np.int64), sum(r["count"] for r in counts) * COUNTED
+
+
+def dealt_stretches(texts: DataFrame, length: int, anchor: int) -> tuple[DataFrame, DataFrame]:
+    """The different stretches of ``texts``, each with the ``part`` it is compared in, and the places of all."""
+    spark = texts.sparkSession
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds in _slices(batch.column(0)):
-                hashes = anchored_stretches(data, bounds, length, anchor)[3]
-                yield pa.record_batch([pa.array(hashes.view(np.int64))], ["anchor"])
-
-    seen = saved(texts.select("text").mapInArrow(anchors, "anchor long"), "repeated-text")
-    repeated = spark.sparkContext.broadcast(hash_filter(seen, "anchor", repeated=True))
-    parts = seen.count() * 2 * length // PART_BYTES + 1
+                first, last, _, key = anchored_stretches(data, bounds, length, anchor)
+                hashes = PrefixHashes(data)
+                stretch = mixed((hashes.sums[last + length] - hashes.sums[first]) * hashes.down[first])
+                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(
+                    stretch.view(np.int64), mask=stretch % np.uint64(COUNTED) != 0)], ["anchor", "stretch"])
+
+    seen = saved(texts.select("text").mapInArrow(anchors, "anchor long, stretch long"), "repeated-text")
+    repeated = spark.sparkContext.broadcast(hash_filter(seen.select("anchor"), "anchor", repeated=True))
+    hot, stretches = crowded_anchors(seen, length)
+    crowded = spark.sparkContext.broadcast(hot)
+    parts = (seen.count() * 2 * length + stretches * (length - anchor + 1) * DIGEST_BYTES) // PART_BYTES + 1
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Equal stretches of a portion are sent once, with their number."""
         for batch in portions(batches, "text"):
-            found = _Stretches(batch.column("text"), repeated.value, length, anchor)
+            found = _Stretches(batch.column("text"), repeated.value, crowded.value, length, anchor)
             _, first, times = np.unique(np.stack([found.anchor, found.digest]), axis=1, return_index=True, return_counts=True)
+            part = np.where(found.single == 1, found.digest, found.anchor)[first] % parts
             yield pa.record_batch([
-                pa.array(found.anchor[first] % parts), pa.array(found.anchor[first]), pa.array(found.digest[first]),
+                pa.array(part), pa.array(found.anchor[first]), pa.array(found.digest[first]),
                 pa.array(times), pa.array(found.place[first]), pa.array([found.pieces[i] for i in first], pa.binary())],
                 ["part", "anchor", "digest", "times", "place", "bytes"])
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            found = _Stretches(batch.column("text"), repeated.value, length, anchor)
+            found = _Stretches(batch.column("text"), repeated.value, crowded.value, length, anchor)
             yield pa.record_batch([
                 *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "text_digest")),
                 pa.array(found.start), pa.array(found.anchor), pa.array(found.digest)],
                 ["doc_id", "text_digest", "start", "anchor", "digest"])
 
-    runs = texts.select("text").mapInArrow(
-        distinct, "part long, anchor long, digest long, times long, place long, bytes binary") \
-        .groupBy("part").applyInPandas(_sort_part(length), "anchor long, digest long, low long, high long")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(places, f"doc_id {kind}, text_digest long, start long, anchor long, digest long").join(
-        runs, ["anchor", "digest"]).select(
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return (texts.select("text").mapInArrow(
+                distinct, "part long, anchor long, digest long, times long, place long, bytes binary"),
+            texts.mapInArrow(places, f"doc_id {kind}, text_digest long, start long, anchor long, digest long"))
+
+
+def repeated_stretches(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+    """``doc_id, text_digest, low, high``: the strings starting at ``low`` to ``high`` are repeated.
+
+    ``text_digest`` is the hash of the text, so repeated rows share their result.
+    """
+    texts = docs.select("doc_id", text_or_empty(docs["text"]).cast("binary").alias("text")) \
+        .withColumn("text_digest", F.xxhash64("text")).where(F.octet_length("text") >= length)
+    stretches, places = dealt_stretches(texts, length, anchor)
+    runs = stretches.groupBy("part").applyInPandas(_sort_part(length), "anchor long, digest long, low long, high long")
+    return places.join(runs, ["anchor", "digest"]).select(
         "doc_id", "text_digest", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
 
 

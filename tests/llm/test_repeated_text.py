@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from driftlens.llm import repeated_text
 from driftlens.llm.repeated_text import PrefixHashes, repeated_starts, sorted_suffixes
@@ -61,6 +62,25 @@ def test_short_strings_match_counting(spark, seed):
     assert got == dict(zip([r[0] for r in rows + rows[:2]], expected(texts, 12)))
 
 
+def test_edges_of_a_common_passage_spread_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 20_000)
+    rng = random.Random(8)
+
+    def some(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    passage = some(120)
+    docs = documents(spark, [(i, some(60) + passage + some(60), "s") for i in range(1500)]).repartition(5)
+    texts = docs.selectExpr("doc_id", "cast(text as binary) text", "xxhash64(text) text_digest")
+    stretches, _ = repeated_text.dealt_stretches(texts, 40, 10)
+    sizes = [r.size for r in stretches.groupBy("part").agg(F.sum(F.octet_length("bytes") + 48).alias("size")).collect()]
+    assert max(sizes) < 4 * 20_000
+    rows = docs.collect()
+    got = {r.doc_id: (bytes(r.kept), len(r.spans)) for r in
+           repeated_text.remove_repeated_text(docs, length=40, anchor=10).collect()}
+    assert got == dict(zip([r.doc_id for r in rows], expected([r.text.encode() for r in rows], 40)))
+
+
 def test_empty_table(spark):
     assert repeated_text.remove_repeated_text(documents(spark, [])).count() == 0
 
