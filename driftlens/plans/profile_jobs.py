@@ -18,6 +18,7 @@ from driftlens.functions.measures import (
 )
 from driftlens.operators.ordering import first_rows, number_rows, pair_by_position
 from driftlens.operators.profile import (
+    QUARTILES,
     approx_quantiles as approx_quantiles_of,
     describe_columns,
     discrete_quantiles,
@@ -146,10 +147,10 @@ def auto_numeric_profile(spark: SparkSession, root: str, table: str = "offline_p
         return empty_table(spark, "attribute string, q1 double, q2 double, q3 double, "
                                   "mean double, stddev double")
     long = stack_columns(df, numeric, name="attribute").withColumn("value", present("value"))
-    qs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY value)").alias(f"q{i + 1}")
-          for i, p in enumerate((0.25, 0.5, 0.75))]
-    return long.groupBy("attribute").agg(*qs, F.avg("value").alias("mean"),
-                                         F.stddev_samp("value").alias("stddev"))
+    moments = long.groupBy("attribute").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
+    quartiles = discrete_quantiles(df, numeric).groupBy(F.col("column").alias("attribute")).agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(f"q{i + 1}") for i, p in enumerate(QUARTILES)])
+    return quartiles.join(moments, "attribute")
 
 
 def describe_numeric_columns(spark: SparkSession, root: str) -> DataFrame:

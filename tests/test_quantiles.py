@@ -101,3 +101,9 @@ def test_discrete_quantiles_match_spark_percentile_disc(spark):
             want = part.agg(*exprs).collect()[0]
             for i, p in enumerate(ps):
                 assert got[(col, p)] == want[f"q{i}"], (n, col, p)
+
+
+def test_numeric_profile_gathers_no_column_into_one_buffer(spark, sf0001):
+    profile = pj.auto_numeric_profile(spark, sf0001)
+    assert profile.columns == ["attribute", "q1", "q2", "q3", "mean", "stddev"]
+    assert "percentile" not in profile._jdf.queryExecution().optimizedPlan().toString().lower()
