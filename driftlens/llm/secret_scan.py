@@ -25,6 +25,9 @@ from driftlens.llm.common import text_or_empty
 #: Characters of keys and tokens, and the fewest of them that make a candidate.
 KEY_CHARACTERS, LEAST_LENGTH = "[A-Za-z0-9+/_=-]", 20
 
+#: A name that a value is assigned to.
+NAME = "[A-Za-z_-][A-Za-z0-9_-]{0,254}"
+
 #: Most labelled findings that a forest is fitted on.
 TRAINING_ROWS = 20_000
 
@@ -47,7 +50,9 @@ def candidates(docs: DataFrame, path: str = "source", least_length: int = LEAST_
     have theirs repeated.
     """
     # The text is cut where candidates begin, so each piece starts with one and follows its left neighbours.
-    border = f"(?<!{KEY_CHARACTERS})(?={KEY_CHARACTERS}{{{least_length}}})"
+    # In name=value the name is a neighbour, although all its characters are those of keys.
+    start, run = f"(?<!{KEY_CHARACTERS})", f"(?={KEY_CHARACTERS}{{{least_length}}})"
+    border = f"{start}{run}(?!{NAME}={run})|(?<==){run}(?<={start}{NAME}=)"
     cut = docs.select("doc_id", text_or_empty(docs[path]).alias("path"),
                       F.split(F.concat(F.lit(" "), text_or_empty(docs["text"])), border).alias("pieces")) \
         .where(F.size("pieces") > 1)
