@@ -25,6 +25,9 @@ from driftlens.operators.ordering import number_rows
 #: Parts of this many turns are named turn by turn.
 LEAST = 16
 
+#: A node with more than this share of all rows is joined by broadcast; there are fewer than ``1 / BUSY`` of them.
+BUSY = 1 / 2000
+
 
 def _name(*parts: Column) -> Column:
     """A 128-bit name for a combination of names of one length."""
@@ -138,6 +141,13 @@ def _subtree_totals(shared: DataFrame, ways: DataFrame) -> DataFrame:
     return shared
 
 
+def _with_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join each step of the paths with its node, those of busy nodes without a shuffle."""
+    busy = F.col("n_convs") > F.lit(paths.count() * BUSY)
+    known, key = F.broadcast(nodes.where(busy)), ["depth", "name"]
+    return paths.join(known, key).unionByName(paths.join(known, key, "left_anti").join(nodes.where(~busy), key))
+
+
 def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every node of the trie over ``turns`` (``conv_id, turn, role, text``), the root at depth 0 included.
 
@@ -156,7 +166,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """
     paths = saved(_paths(turns, conversations), "trie-paths")
     nodes = paths.groupBy("depth", "name").agg(F.min("conv_id").alias("node"), F.count(F.lit(1)).alias("n_convs"))
-    ways = saved(paths.join(nodes, ["depth", "name"]).drop("name"), "trie-ways")
+    ways = saved(_with_nodes(paths, saved(nodes, "trie-members")).drop("name"), "trie-ways")
     parents = ways.select("conv_id", (F.col("depth") + 1).alias("depth"), F.col("node").alias("parent_conv_id"))
     tree = saved(ways.where("conv_id = node").join(parents, ["conv_id", "depth"], "left")
                  .select("conv_id", "depth", "parent_conv_id", "n_convs", "size"), "trie-nodes")
