@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.functions.decode import char_code_at as char_code, score_texts, score_vector, to_double
@@ -22,7 +22,8 @@ from driftlens.operators.evaluation import (
     predictions,
     with_outcome_flag,
 )
-from driftlens.plans.io import read_written, write_partitions, written_values
+from driftlens.operators.calibration import corrected, curve_points, isotonic_blocks
+from driftlens.plans.io import read_written, write_partitions, written_once, written_values
 from driftlens.session import job_folder
 from driftlens.sources.tables import as_date, partition_date, read_table, scan_day, scan_dt, utc_date
 
@@ -85,9 +86,9 @@ def auc_by_model_version(spark: SparkSession, root: str, day: str = DAY) -> Data
     return roc_auc(rows, by=["model"])
 
 
-def all_days_labelled_scores(spark: SparkSession, root: str,
-                             days: list[str] | None = None) -> DataFrame:
-    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt``."""
+def all_days_labelled_scores(spark: SparkSession, root: str, days: list[str] | None = None,
+                             groups: Sequence[str] = ()) -> DataFrame:
+    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt`` and by ``groups`` (keys of ``param``)."""
     from driftlens.sources.tables import scan_days
 
     log, offers, outcomes = _tables(spark, root)
@@ -95,8 +96,8 @@ def all_days_labelled_scores(spark: SparkSession, root: str,
         log = scan_days(log, days)
         offers = offers.where(F.col("dt").isin(days))
         outcomes = outcomes.where(F.col("dt").isin(days))
-    preds = predictions(log, keep=[partition_date().alias("dt")])
-    return labelled_scores(preds, offers, outcomes, keys=["dt"], lo=LEVELS[0], hi=LEVELS[1])
+    preds = predictions(log, keep=[partition_date().alias("dt"), *[F.col("param").getItem(g).alias(g) for g in groups]])
+    return labelled_scores(preds, offers, outcomes, keys=["dt"], groups=groups, lo=LEVELS[0], hi=LEVELS[1])
 
 
 def log_days(spark: SparkSession, root: str) -> DataFrame:
@@ -282,3 +283,26 @@ def coupon_level_calibration(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("positives"),
         F.avg("score").alias("mean_score"),
         F.avg(F.col("label").cast("double")).alias("redemption_rate"))
+
+
+def score_recalibration(spark: SparkSession, root: str, last_fit_day: str = "2024-03-21", output: str | None = None) -> DataFrame:
+    """Whether a monotone correction, fitted per model version, lowers the error of its scores on later days.
+
+    The correction is the isotonic regression of redemption on score over the evaluation rows up to
+    ``last_fit_day``.  Its curves are written to ``output`` as ``model, score, value``.  Output, for each
+    model with later rows: ``model, test_rows, raw_error, fitted_error``, the mean squared differences
+    from the outcome; ``fitted_error`` is NULL for a model that has no rows to fit.
+    """
+    rows = all_days_labelled_scores(spark, root, groups=["model"]).where("score is not null and not isnan(score)")
+    fit = F.col("dt") <= as_date(last_fit_day).isoformat()
+    counts = written_once(rows.groupBy(fit.alias("fit"), "model", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("total")), "score-counts")
+    blocks = written_once(isotonic_blocks(counts.where("fit"), ["model"]), "score-blocks")
+    curve_points(blocks, ["model"]).write.mode("overwrite").parquet(output or job_folder(spark, "score_curves", root))
+    tested = corrected(counts.where("not fit"), blocks, ["model"])
+
+    def error(value: str) -> Column:
+        squares = F.col("total") * F.pow(F.col(value) - 1, 2) + (F.col("n") - F.col("total")) * F.pow(F.col(value), 2)
+        return F.sum(squares) / F.sum("n")
+
+    return tested.groupBy("model").agg(F.sum("n").alias("test_rows"), error("score").alias("raw_error"), error("corrected").alias("fitted_error"))

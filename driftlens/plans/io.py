@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftlens.session import fresh_folder
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``, leaving the others.
@@ -20,6 +22,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
      .parquet(path))
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and return the written table, for steps that read it more than once."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def with_markers(df: DataFrame, computed: Sequence[tuple], partition_by: Sequence[str]) -> DataFrame:
     """``df`` plus one row for each ``computed`` partition, with NULL in all other columns.
 
