@@ -3,6 +3,9 @@
 * ``feature_profile_stream`` keeps per-day feature statistics as a
   streaming aggregation; each micro-batch rewrites only the days it
   changed.
+* ``hourly_missing_rate_alerts`` counts missing features by hour of the
+  request.  Spark keeps the ids seen and the counts as state, so repeats
+  count once and a late row revises its hour whenever it arrives.
 * ``label_join_stream`` and ``daily_auc_stream`` read offers, outcomes and
   (for AUC) the model log as one unioned stream.  Every micro-batch is
   stored by source and day, then the days it touched are recomputed from
@@ -22,9 +25,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlens.functions.measures import percent_of, relative_change
 from driftlens.operators.evaluation import auc_per_key, labelled_scores, predictions
 from driftlens.operators.evaluation import with_outcome_flag
-from driftlens.operators.features import feature_values, load_slots, monitored
+from driftlens.operators.features import feature_number, feature_values, load_slots, monitored
 from driftlens.plans.io import read_written, write_partitions
 from driftlens.session import job_folder
 from driftlens.sources.files import read_stream_table
@@ -32,6 +36,7 @@ from driftlens.sources.tables import partition_date, read_table, table_path
 
 PROFILE_SCHEMA = ("dt string, feature string, n bigint, sentinel_n bigint, mean double, "
                   "stddev double")
+HOUR_SCHEMA = "feature string, requests bigint, missing bigint, hour bigint"
 COUNTS_SCHEMA = "dt string, positives bigint, negatives bigint"
 AUC_SCHEMA = "dt string, positives bigint, negatives bigint, auc double"
 
@@ -80,6 +85,43 @@ def feature_profile_stream(spark: SparkSession, root: str, output: str | None =
                        "mean", "stddev")
 
 
+def hourly_missing_rate_alerts(spark: SparkSession, root: str, output: str | None = None, threshold: float = 45.0,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Missing rate of each monitored feature per hour against the day before, kept current from the log stream.
+
+    Hours are those of ``logged_at`` in UTC.  A request counts once, however often it is delivered, and
+    none is too late.  Output: ``hour, feature, requests, missing_pct, base_pct, alert`` for every hour with
+    requests.  ``base_pct`` is the rate of the whole previous day.  ``alert`` says whether the hour's rate differs
+    from it by ``threshold`` percent or more, or has risen from zero; both are NULL without requests on that day.
+
+    The ids seen stay in the state store for good, spread over the shuffle partitions.  For a large log, choose
+    the RocksDB store (``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
+    """
+    folder = output or job_folder(spark, "hourly_missing_rates", root)
+    layout = monitored(load_slots(read_table(spark, root, "feature_slots")))
+    hour = F.floor(F.unix_micros("logged_at") / F.lit(3_600_000_000)).alias("hour")
+    log = _stream(spark, root, "model_log", max_files_per_trigger)
+    missing = [F.struct(F.lit(s.feature).alias("feature"), F.coalesce(feature_number(s) == F.lit(s.sentinel), F.lit(False)).alias("missing"))
+               for s in layout]
+    requests = log.select("log_id", hour, F.array(*missing).alias("features")).dropDuplicates(["log_id"])
+    counts = requests.select("hour", F.inline("features")).groupBy("hour", "feature").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("missing").alias("missing"))
+    table = f"{folder}/table"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A changed hour arrives with all its features, so its partition is replaced as a whole.
+        write_partitions(batch.select("feature", "requests", "missing", "hour").repartition("hour"), table, ["hour"])
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
+    hours = read_written(spark, table, HOUR_SCHEMA).withColumn("day", F.floor(F.col("hour") / 24))
+    rate = F.round(percent_of(F.sum("missing"), F.sum("requests")), 6)
+    before = hours.groupBy((F.col("day") + 1).alias("day"), "feature").agg(rate.alias("base_pct"))
+    compared = hours.withColumn("missing_pct", F.round(percent_of("missing", "requests"), 6)).join(before, ["day", "feature"], "left")
+    differs = F.coalesce(F.abs(relative_change("base_pct", "missing_pct")) >= F.lit(float(threshold)), F.col("missing_pct") > 0)
+    return compared.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "feature", "requests", "missing_pct", "base_pct",
+                           F.when(F.col("base_pct").isNotNull(), differs).alias("alert"))
+
+
 def _coupon_events(spark: SparkSession, root: str, with_log: bool,
                    max_files_per_trigger: int | None) -> DataFrame:
     offers = _stream(spark, root, "coupon_offers", max_files_per_trigger) \
