@@ -10,6 +10,7 @@ score, so naming a group does not make a text toxic by itself.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ TRAINING_ROWS = 20_000
 #: Most features a model has, and the least chi-square value of each.
 FEATURES, LEAST_EVIDENCE = 8192, 20.0
 
+#: A feature is telling if it is this many times as frequent among toxic texts as among others, one more text of which is assumed to have it.
+TELLING = 30
+
 #: Terms that can stand for each other, by kind.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
@@ -154,24 +158,34 @@ def train(labelled: DataFrame, fairness: float = 1.0, most_rows: int = TRAINING_
               .agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("clean").cast("double").alias("clean"))
               .withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
               .orderBy(F.desc("evidence"), "feature").limit(FEATURES))
-    names = [r.feature for r in chosen.select("feature").collect()]
+    found = chosen.select("feature", "toxic", "clean").collect()
+    names = [r.feature for r in found]
     place = {name: i for i, name in enumerate(names)}
+    telling = {r.feature for r in found if r.toxic * clean_rows > TELLING * (r.clean + 1) * toxic_rows}
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def places(text: str) -> list[int]:
             return sorted(place[f] for f in text_features(text) if f in place)
 
+        def alone(text: str) -> list[int] | None:
+            """One telling word of the text, which one depends on the text's length."""
+            words = [w for w in {*WORD.findall(text)} if not telling.isdisjoint(word_features(w))]
+            return places(min(words, key=lambda w: (zlib.crc32(f"{len(text)} {w}".encode()), w))) if words else None
+
         for batch in batches:
             texts = batch["text"].str.lower()
             other = texts.map(swapped)
             yield pd.DataFrame({"toxic": batch["toxic"], "features": texts.map(places),
-                                "swapped": [None if t is None else places(t) for t in other]})
+                                "swapped": [None if t is None else places(t) for t in other],
+                                "alone": [alone(t) if toxic else None for t, toxic in zip(texts, batch["toxic"])]})
 
-    rows = sample.mapInPandas(index, "toxic int, features array<int>, swapped array<int>").toPandas()
+    rows = sample.mapInPandas(index, "toxic int, features array<int>, swapped array<int>, alone array<int>").toPandas()
     sample.unpersist()
     features = [np.asarray(f, np.int64) for f in rows["features"]]
     pairs = [(f, np.asarray(s, np.int64)) for f, s in zip(features, rows["swapped"]) if s is not None]
-    weights, bias = fit_weights(features, rows["toxic"].to_numpy(float), pairs, len(names), fairness)
+    single = [np.asarray(a, np.int64) for a in rows["alone"] if a is not None]
+    labels = np.append(rows["toxic"].to_numpy(float), np.ones(len(single)))
+    weights, bias = fit_weights(features + single, labels, pairs, len(names), fairness)
     return ToxicityModel({n: float(w) for n, w in zip(names, weights) if w}, bias)
 
 
