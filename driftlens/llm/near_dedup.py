@@ -13,8 +13,8 @@ set):
 2. Every set lists the first tokens of its sorted shingles, so many that two
    sets of the wanted similarity have a tenth of them in common.  Tokens held
    by one group only are dropped; the rest form the table.
-3. Sets are counted against other groups' unions, qualifying groups are
-   opened, and pairs are compared exactly.
+3. Sets are counted against other groups' unions, qualifying groups of
+   several sets are opened, and pairs are compared exactly.
 
 Shingles that very many documents share sort last.  They are then hardly ever
 among the listed tokens, except in documents that consist of them.  The order
@@ -208,7 +208,7 @@ class JaccardJoin:
         total = sets.agg(F.sum("size")).first()[0] or 0
         parts = max(8, total * 35 // 100 // PART_TOKENS + 1)
         grouped = sets.select("set_id", "size").join(groups, "set_id", "left").select(
-            "set_id", "size", F.coalesce("group", "set_id").alias("group"))
+            "set_id", "size", F.col("group").isNull().alias("alone"), F.coalesce("group", "set_id").alias("group"))
         held = saved(self.token_table(int(parts)).join(grouped, "set_id"), "near-dedup")
         apart = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
             .where("low <> high").select("token")
@@ -216,25 +216,33 @@ class JaccardJoin:
 
         # The smaller of two similar sets has at least this share of the larger one's size.
         least = tokens_shared(F.ceil(F.col("size") * F.lit(self.percent) / 100))
-        unions = table.groupBy("token", F.col("group").alias("other")).agg(F.max("size").alias("largest"))
-        opened = saved(
+        unions = table.groupBy("token", F.col("group").alias("other")).agg(
+            F.max("size").alias("largest"), F.any_value("alone").alias("other_alone"))
+        # Two sets that are each in no group meet once.
+        met = saved(
             table.join(unions, "token")
-            .where((F.col("group") != F.col("other"))
+            .where((F.col("group") != F.col("other")) & (~F.col("alone") | ~F.col("other_alone") | (F.col("group") < F.col("other")))
                    & (F.lit(100) * F.col("largest") >= F.lit(self.percent) * F.col("size")))
-            .groupBy("set_id", "size", "other").agg(F.count("*").alias("overlap")).where(F.col("overlap") >= least)
-            .select("set_id", "other"), "near-dedup")
+            .groupBy("set_id", "size", "other", "other_alone").agg(F.count("*").alias("overlap"), F.max("largest").alias("largest"))
+            .where(F.col("overlap") >= least), "near-dedup")
+        # The union of a group of one is that set itself, so there is nothing left to open.
+        single = met.where(F.col("other_alone") & self.sizes_fit(F.col("size"), F.col("largest"))
+                           & (F.col("overlap") >= tokens_shared(F.least("size", "largest")))) \
+            .select("set_id", F.col("other").alias("member"))
+        opened = met.where(~F.col("other_alone")).select("set_id", "other")
         members = table.select("token", F.col("set_id").alias("member"), F.col("size").alias("member_size"),
                                F.col("group").alias("other"))
         # Tokens that the opened group lacks stay behind, all but a few.
         entry = F.xxhash64("token", "other")
         in_union = may_hold(self.docs.sparkSession, hash_filter(
             unions.select(entry.alias("entry")), "entry", repeated=False))
-        return (table.join(opened, "set_id").where(in_union(entry)).join(members, ["token", "other"])
-                .where(self.sizes_fit(F.col("size"), F.col("member_size")))
-                .groupBy("set_id", "member")
-                .agg(F.count("*").alias("overlap"), F.min(F.least("size", "member_size")).alias("size"))
-                .where(F.col("overlap") >= tokens_shared(F.col("size")))
-                .select(F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct())
+        inside = (table.select("token", "set_id", "size").join(opened, "set_id").where(in_union(entry)).join(members, ["token", "other"])
+                  .where(self.sizes_fit(F.col("size"), F.col("member_size")))
+                  .groupBy("set_id", "member")
+                  .agg(F.count("*").alias("overlap"), F.min(F.least("size", "member_size")).alias("size"))
+                  .where(F.col("overlap") >= tokens_shared(F.col("size"))).select("set_id", "member"))
+        return single.unionByName(inside).select(
+            F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct()
 
     def components(self) -> DataFrame:
         """See :func:`near_duplicate_groups`."""
