@@ -47,6 +47,9 @@ SLICE_TEXT = 4 << 20
 #: Independent min-hashes by which a set finds leaders.
 MIN_HASHES = 4
 
+#: A family of more sets than this is dealt into parts of about this size, so many times.
+PART_SETS, DEALS = 8, 16
+
 #: Tokens in one part of the token table while it is built.
 PART_TOKENS = 1 << 20
 
@@ -85,6 +88,19 @@ def tokens_listed(size: int, percent: int) -> int:
     return min(size, size - -(-percent * size // 100) + size // 10 + 1)
 
 
+def tokens_needed(a: Column, b: Column, percent: int) -> Column:
+    """How many listed tokens two similar sets of the sizes ``a`` and ``b`` have in common at least.
+
+    Similar sets share so many shingles that few of either are missing in the other, and those few may all be listed.
+    """
+    shared = F.ceil((a + b) * percent / F.lit(100 + percent))
+
+    def listed(size: Column) -> Column:
+        return F.least(size, size - F.ceil(size * percent / F.lit(100)) + F.floor(size / 10) + 1)
+
+    return F.greatest(F.lit(1), F.least(listed(a) - a, listed(b) - b) + shared)
+
+
 class JaccardJoin:
     """The join over one table of documents; ``percent`` is the least similarity that links."""
 
@@ -117,7 +133,7 @@ class JaccardJoin:
                      "near-dedup")
 
     def leader_pairs(self, sets: DataFrame) -> DataFrame:
-        """``a, b``: every set with the leader that it shares most min-hashes with."""
+        """``a, b``: every set with the leader that it shares most min-hashes with, and members of large families with some others."""
         keys = sets.select("set_id", "size", F.posexplode(F.array(*[f"key{k}" for k in range(MIN_HASHES)]))
                            .alias("k", "value"))
         leaders = keys.groupBy("k", "value").agg(
@@ -125,8 +141,20 @@ class JaccardJoin:
         met = (keys.join(leaders, ["k", "value"])
                .where((F.col("leader.set_id") != F.col("set_id")) & self.sizes_fit(F.col("size"), F.col("leader.size")))
                .groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(F.count("*").alias("times")))
-        return met.groupBy("set_id").agg(F.max(F.struct("times", "leader")).alias("best")).select(
+        nearest = met.groupBy("set_id").agg(F.max(F.struct("times", "leader")).alias("best")).select(
             F.col("best.leader").alias("a"), F.col("set_id").alias("b"))
+        # No single leader is similar to all of a large family.  Its members are dealt into small
+        # parts several times over, each time anew, and meet the leader of each part.
+        crowds = (keys.join(leaders.where(F.col("held") > PART_SETS), ["k", "value"]).groupBy("set_id", "size")
+                  .agg(F.max(F.struct("held", "k", "value")).alias("crowd")))
+        deals = F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal")
+        parts = crowds.select("set_id", "size", "crowd", deals).withColumn(
+            "part", F.pmod(F.xxhash64("set_id", "deal"), F.ceil(F.col("crowd.held") / PART_SETS)))
+        heads = parts.groupBy("crowd", "deal", "part").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(0)), "set_id", "size")).alias("head"))
+        family = parts.join(heads, ["crowd", "deal", "part"]).where(
+            (F.col("head.set_id") != F.col("set_id")) & self.sizes_fit(F.col("size"), F.col("head.size")))
+        pair = F.col("head.set_id"), F.col("set_id")
+        return nearest.unionByName(family.select(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"))).distinct()
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs of sets ``a, b`` whose similarity, computed on all shingles, is large enough."""
@@ -224,11 +252,11 @@ class JaccardJoin:
             .where((F.col("group") != F.col("other")) & (~F.col("alone") | ~F.col("other_alone") | (F.col("group") < F.col("other")))
                    & (F.lit(100) * F.col("largest") >= F.lit(self.percent) * F.col("size")))
             .groupBy("set_id", "size", "other", "other_alone").agg(F.count("*").alias("overlap"), F.max("largest").alias("largest"))
-            .where(F.col("overlap") >= least), "near-dedup")
+            .where(F.when(F.col("other_alone"), self.sizes_fit(F.col("size"), F.col("largest"))
+                          & (F.col("overlap") >= tokens_needed(F.col("size"), F.col("largest"), self.percent)))
+                   .otherwise(F.col("overlap") >= least)), "near-dedup")
         # The union of a group of one is that set itself, so there is nothing left to open.
-        single = met.where(F.col("other_alone") & self.sizes_fit(F.col("size"), F.col("largest"))
-                           & (F.col("overlap") >= tokens_shared(F.least("size", "largest")))) \
-            .select("set_id", F.col("other").alias("member"))
+        single = met.where("other_alone").select("set_id", F.col("other").alias("member"))
         opened = met.where(~F.col("other_alone")).select("set_id", "other")
         members = table.select("token", F.col("set_id").alias("member"), F.col("size").alias("member_size"),
                                F.col("group").alias("other"))
@@ -239,8 +267,8 @@ class JaccardJoin:
         inside = (table.select("token", "set_id", "size").join(opened, "set_id").where(in_union(entry)).join(members, ["token", "other"])
                   .where(self.sizes_fit(F.col("size"), F.col("member_size")))
                   .groupBy("set_id", "member")
-                  .agg(F.count("*").alias("overlap"), F.min(F.least("size", "member_size")).alias("size"))
-                  .where(F.col("overlap") >= tokens_shared(F.col("size"))).select("set_id", "member"))
+                  .agg(F.count("*").alias("overlap"), F.max("size").alias("size"), F.max("member_size").alias("member_size"))
+                  .where(F.col("overlap") >= tokens_needed(F.col("size"), F.col("member_size"), self.percent)).select("set_id", "member"))
         return single.unionByName(inside).select(
             F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct()
 
