@@ -38,8 +38,8 @@ from driftlens.sources.tables import read_table
 
 NEVER = 1 << 40
 
-#: Words whose tokens a task remembers; it then starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose tokens a task remembers; it then starts afresh.  Longer ones are not remembered.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 64
 
 
 def byte_symbols() -> list[str]:
@@ -61,9 +61,11 @@ class _Remembered(dict):
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -185,28 +187,29 @@ class Tokenizer:
         #: Is a run of letters one word?
         self.letters_join = self.words(ascii_lowercase) == [ascii_lowercase]
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
+    def _word_ids(self, word: str) -> bytes:
+        """The word's ids as 32-bit integers, which take less room than Python's."""
         symbols = word.encode().decode("latin-1").translate(self.symbols)
-        return tuple(map(self.vocab.__getitem__, self.merges.encode(symbols)))
+        return np.fromiter(map(self.vocab.__getitem__, self.merges.encode(symbols)), np.int32).tobytes()
 
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
+    def _piece_ids(self, piece: str) -> bytes:
         if self.letters_join and piece.isascii() and piece.isalpha():
             return self.word_ids[piece.lower()]
         # Lower case letter by letter: no special form for a sigma that ends a word.
         plain = unicodedata.normalize("NFC", piece).replace("\u03a3", "\u03c3").lower()
-        return tuple(itertools.chain.from_iterable(map(self.word_ids.__getitem__, self.words(plain))))
+        return b"".join(map(self.word_ids.__getitem__, self.words(plain)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens count as those tokens."""
         parts = self.special_pattern.split(text) if self.special_pattern and "<" in text else [text]
-        found: list[Iterable[int]] = []
+        found: list[bytes] = []
         for part in parts:
             if part in self.special:
-                found.append((self.special[part],))
+                found.append(np.int32(self.special[part]).tobytes())
             else:
                 # No word spans a space or a line, so what lies between them is encoded once.
                 found.extend(map(self.piece_ids.__getitem__, part.replace("\n", " ").split(" ")))
-        return np.fromiter(itertools.chain.from_iterable(found), np.int32)
+        return np.frombuffer(b"".join(found), np.int32)
 
 
 class TokenStringDecoder:
