@@ -26,9 +26,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Schema of the score-vector JSON; elements are read as text first because
 # quoted numbers must count as numbers.
-# The text is read as the only element of an array, so that JSON followed by
-# other text is invalid instead of being cut off.
-SCORE_SCHEMA = "array<struct<concatenate:array<string>>>"
+# The text is read as the first of two elements of an array.  The second one holds the text's
+# checksum, so that JSON followed by other text is invalid instead of being cut off.
+SCORE_SCHEMA = "array<struct<concatenate:array<string>,end:bigint>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -73,8 +74,11 @@ def packed_number(packed: Column | str, i: Column | int) -> Column:
 
 def score_texts(json_text: Column | str) -> Column:
     """Elements of the ``concatenate`` array as text, NULL if unreadable."""
-    found = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), SCORE_SCHEMA)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)).getField("concatenate"))
+    text = _col(json_text)
+    end = F.crc32(text.cast("binary"))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":'), end.cast("string"), F.lit("}]")), SCORE_SCHEMA, STRICT_JSON)
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1)).getField("end") == end)
+    return F.when(whole, F.get(found, F.lit(0)).getField("concatenate"))
 
 
 def score_vector(json_text: Column | str) -> Column:

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from driftlens.functions.decode import NUMBER_PATTERN, SCORE_SCHEMA
+from driftlens.functions.decode import NUMBER_PATTERN, SCORE_SCHEMA, STRICT_JSON
 
 SQL_NUMBER = NUMBER_PATTERN.replace("\\", "\\\\")
 
+SQL_OPTIONS = ", ".join(f"'{k}', '{v}'" for k, v in STRICT_JSON.items())
+SQL_SCORES = f"from_json(concat('[', json, ',{{\"end\":', crc32(cast(json AS BINARY)), '}}]'), '{SCORE_SCHEMA}', map({SQL_OPTIONS}))"
+
 # Name -> SQL function definition.
 SQL_FUNCTIONS = {
     "packed_value": (
@@ -29,8 +32,8 @@ SQL_FUNCTIONS = {
     "score_at": (
         "CREATE OR REPLACE TEMPORARY FUNCTION score_at(json STRING, i INT) "
         "RETURNS DOUBLE "
-        f"RETURN get(transform(CASE WHEN size(from_json(concat('[', json, ']'), '{SCORE_SCHEMA}')) = 1 "
-        f"THEN get(from_json(concat('[', json, ']'), '{SCORE_SCHEMA}'), 0).concatenate END, "
+        f"RETURN get(transform(CASE WHEN size({SQL_SCORES}) = 2 AND get({SQL_SCORES}, 1).end = crc32(cast(json AS BINARY)) "
+        f"THEN get({SQL_SCORES}, 0).concatenate END, "
         f"x -> CASE WHEN x RLIKE '{SQL_NUMBER}' THEN try_cast(x AS DOUBLE) END), i)"
     ),
 }

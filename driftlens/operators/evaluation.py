@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftlens.functions.decode import score_for_level, score_vector
+from driftlens.functions.decode import INTEGER_PATTERN, score_for_level, score_vector
 from driftlens.functions.measures import order_bucket
 
 ID_KEY = "id"
@@ -29,7 +29,7 @@ SCORE_KEY = "predict_value"
 def user_id(param: str = "param", key: str = ID_KEY) -> Column:
     """The logged user id: trimmed text as bigint, NULL when not an integer."""
     text = F.trim(F.col(param).getItem(key))
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def predictions(log: DataFrame, keep: Sequence[str | Column] = (), param: str = "param") -> DataFrame:
