@@ -197,6 +197,20 @@ def discrete_quantiles(df: DataFrame, columns: Sequence[str],
     return wide.select("column", F.inline(entries))
 
 
+def equal_share_cuts(counts: DataFrame, keys: Sequence[str], parts: int = 10, value: str = "value",
+                     count: str = "count", buckets: int = 4096) -> DataFrame:
+    """Observed values that cut each group into ``parts`` of equal share: ``keys..., cuts`` in ascending order.
+
+    ``counts`` has the number of rows per group and distinct value.  The k-th cut is the smallest value with at least
+    ``k / parts`` of the values at or below it; equal cuts are one.  NULL and NaN are ignored, and a group
+    without other values has no row.
+    """
+    ranked = _ranked_values(counts, keys, value, count, present(value), buckets)
+    below, upto = F.col("_first") * parts, (F.col("_first") + F.col("_pc")) * parts
+    reached = F.exists(F.sequence(F.lit(1), F.lit(parts - 1)), lambda k: (below < k * F.col("_n")) & (k * F.col("_n") <= upto))
+    return ranked.where(F.col("_v").isNotNull() & reached).groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("cuts"))
+
+
 def approx_quantiles(long: DataFrame, keys: Sequence[str], value: str = "value",
                      ps: Sequence[float] = QUARTILES, rank_error: float = 0.01) -> DataFrame:
     """Approximate quantiles within a relative rank error, one row per group and p.

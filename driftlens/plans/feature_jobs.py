@@ -32,11 +32,12 @@ from driftlens.operators.profile import (
     QUARTILES,
     STATISTICS,
     approx_quantiles,
+    equal_share_cuts,
     feature_profile,
     to_long_statistics,
 )
 from driftlens.functions.decode import packed_value
-from driftlens.plans.io import read_written, with_markers, write_partitions
+from driftlens.plans.io import read_written, with_markers, write_partitions, written_once
 from driftlens.session import job_folder
 from driftlens.sources.tables import as_date, partition_date, read_table, scan_day, scan_days
 
@@ -380,3 +381,37 @@ def feature_drift_severity_trend(spark: SparkSession, root: str,
         Window.partitionBy("feature", "_run").orderBy("dt").rowsBetween(*upto))
     return marked.select("dt", "feature", "alerting", "severity", "missing_change_pct",
                          streak.cast("bigint").alias("alert_streak"))
+
+
+def feature_stability_index(spark: SparkSession, root: str, base_days: int = 7, least_share: float = 0.0001) -> DataFrame:
+    """Population stability index of each monitored feature and day against the first ``base_days`` log days.
+
+    The base's deciles cut the values into fixed bins; missing values (sentinel or NULL) are one more.  The index adds up
+    ``(cur - base) * ln(cur / base)`` over the bins' shares of rows, none taken as less than ``least_share``.  It stays near
+    0 while a day looks like the base, and high if a shift lasts.  Output: ``dt, feature, psi`` for every later day.
+    """
+    days = log_day_list(spark, root)
+    value = F.when(~F.coalesce(F.col("value") == F.col("sentinel"), F.lit(False)), F.col("value"))
+    counts = written_once(day_feature_values(spark, root).groupBy("dt", "feature", value.alias("value")).agg(
+        F.count(F.lit(1)).alias("count")), "feature-value-counts")
+    # The base is one period without a day.
+    period = F.when(~F.col("dt").isin(days[:base_days]), F.col("dt")).alias("dt")
+    base = counts.where(period.isNull()).groupBy("feature", "value").agg(F.sum("count").alias("count"))
+    cuts = expected_features(spark, root).join(equal_share_cuts(base, ["feature"]), "feature", "left") \
+        .select("feature", F.coalesce("cuts", F.array().cast("array<double>")).alias("cuts"))
+    place = F.when(F.col("value").isNull(), -1).otherwise(F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+    rows = counts.join(cuts, "feature").groupBy(period, "feature", place.alias("bin")).agg(F.sum("count").alias("count"))
+    # From here on there are at most a dozen rows per feature and day.
+    filled = rows.groupBy("dt", "feature").agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"), F.sum("count").alias("total"))
+    first = filled.where("dt is null").select("feature", F.col("bins").alias("base_bins"), F.col("total").alias("base_total"))
+    later = filled.where("dt is not null").join(first, "feature").join(cuts, "feature")
+
+    def share(bins: str, total: str, at: Column) -> Column:
+        return F.greatest(F.coalesce(F.try_element_at(bins, at), F.lit(0)) / F.col(total), F.lit(least_share))
+
+    def part(at: Column) -> Column:
+        cur, old = share("bins", "total", at), share("base_bins", "base_total", at)
+        return (cur - old) * F.ln(cur / old)
+
+    psi = F.aggregate(F.transform(F.sequence(F.lit(-1), F.size("cuts")), part), F.lit(0.0), lambda total, x: total + x)
+    return later.select("dt", "feature", psi.alias("psi"))
