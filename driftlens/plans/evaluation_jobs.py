@@ -86,9 +86,17 @@ def auc_by_model_version(spark: SparkSession, root: str, day: str = DAY) -> Data
     return roc_auc(rows, by=["model"])
 
 
+def _late() -> Column:
+    """Was an outcome recorded after its day had closed?"""
+    return utc_date("recorded_at") > F.to_date("dt")
+
+
 def all_days_labelled_scores(spark: SparkSession, root: str, days: list[str] | None = None,
-                             groups: Sequence[str] = ()) -> DataFrame:
-    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt`` and by ``groups`` (keys of ``param``)."""
+                             groups: Sequence[str] = (), at_close: bool = False) -> DataFrame:
+    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt`` and by ``groups`` (keys of ``param``).
+
+    With ``at_close``, only outcomes recorded by the end of their day (UTC) are known.
+    """
     from driftlens.sources.tables import scan_days
 
     log, offers, outcomes = _tables(spark, root)
@@ -96,6 +104,8 @@ def all_days_labelled_scores(spark: SparkSession, root: str, days: list[str] | N
         log = scan_days(log, days)
         offers = offers.where(F.col("dt").isin(days))
         outcomes = outcomes.where(F.col("dt").isin(days))
+    if at_close:
+        outcomes = outcomes.where(~_late())
     preds = predictions(log, keep=[partition_date().alias("dt"), *[F.col("param").getItem(g).alias(g) for g in groups]])
     return labelled_scores(preds, offers, outcomes, keys=["dt"], groups=groups, lo=LEVELS[0], hi=LEVELS[1])
 
@@ -306,3 +316,42 @@ def score_recalibration(spark: SparkSession, root: str, last_fit_day: str = "202
         return F.sum(squares) / F.sum("n")
 
     return tested.groupBy("model").agg(F.sum("n").alias("test_rows"), error("score").alias("raw_error"), error("corrected").alias("fitted_error"))
+
+
+REVISION_SCHEMA = ("first_positives bigint, final_positives bigint, first_auc double, final_auc double, "
+                   "revised boolean, dt string")
+
+
+def auc_revisions_after_late_outcomes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each log day's AUC as known when the day closed, and after the outcomes that arrived later.
+
+    A day's first evaluation is stored once.  Days with a late redemption are then evaluated again, and the
+    stored row of those that have more positives now is replaced; all other days stay untouched.  Output: ``dt,
+    first_positives, final_positives, first_auc, final_auc, revised``.
+    """
+    path = output or job_folder(spark, "auc_revisions", root)
+    done = written_values(spark, path, "dt")
+    days = sorted(r.dt for r in log_days(spark, root).collect())
+
+    def evaluated(chosen: list[str], at_close: bool) -> DataFrame:
+        expected = spark.createDataFrame([(d,) for d in chosen], "dt string")
+        return auc_per_key(expected, all_days_labelled_scores(spark, root, chosen, at_close=at_close), ["dt"])
+
+    if new := [d for d in days if d not in done]:
+        first = evaluated(new, True)
+        write_partitions(first.select(F.col("positives").alias("first_positives"), F.col("positives").alias("final_positives"),
+                                      F.col("auc").alias("first_auc"), F.col("auc").alias("final_auc"), F.lit(False).alias("revised"), "dt"),
+                         path, ["dt"])
+    if not days:
+        return spark.createDataFrame([], REVISION_SCHEMA).select("dt", *REVISION_COLUMNS)
+    late = read_table(spark, root, "redemptions").where((F.col("fin") == 1) & _late()).select("dt").distinct()
+    if touched := sorted({r.dt for r in late.collect()} & {*days}):
+        stored = read_written(spark, path, REVISION_SCHEMA).select("dt", "first_positives", "first_auc", F.col("final_positives").alias("known"))
+        changed = evaluated(touched, False).join(stored, "dt").where("positives > known").select(
+            "first_positives", F.col("positives").alias("final_positives"), "first_auc", F.col("auc").alias("final_auc"), F.lit(True).alias("revised"), "dt")
+        # Written apart first, as the rows to replace are read for it.
+        write_partitions(written_once(changed, "changed-auc"), path, ["dt"])
+    return read_written(spark, path, REVISION_SCHEMA).select("dt", *REVISION_COLUMNS)
+
+
+REVISION_COLUMNS = ("first_positives", "final_positives", "first_auc", "final_auc", "revised")
