@@ -20,6 +20,7 @@ from driftlens.operators.evaluation import (
     labelled_scores,
     offers_in_range,
     predictions,
+    roc_auc,
     with_outcome_flag,
 )
 from driftlens.operators.calibration import corrected, curve_points, isotonic_blocks
@@ -80,8 +81,6 @@ def label_coupon_predictions(spark: SparkSession, root: str, day: str = DAY) ->
 
 def auc_by_model_version(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
     """One day's AUC per model version (NULL model is a group of its own)."""
-    from driftlens.operators.evaluation import roc_auc
-
     rows = day_labelled_scores(spark, root, day, groups=("model",))
     return roc_auc(rows, by=["model"])
 
@@ -355,3 +354,26 @@ def auc_revisions_after_late_outcomes(spark: SparkSession, root: str, output: st
 
 
 REVISION_COLUMNS = ("first_positives", "final_positives", "first_auc", "final_auc", "revised")
+
+
+LIMIT_SCHEMA = "dt string, auc double, top_user bigint, top_user_pct double, auc_without_top_user double"
+
+
+def auc_limit_alerts(spark: SparkSession, root: str, limit: float = 0.65, output: str | None = None) -> DataFrame:
+    """Days whose AUC is below ``limit`` or unknown, and whether a single busy user explains it.
+
+    Output: ``dt, auc, top_user`` (the user with the most scored rows of the day, the smallest id of several),
+    ``top_user_pct`` (their share of the rows) and ``auc_without_top_user``.  A day without scored rows alerts
+    as well, with NULLs.  The table is also written to ``output``.
+    """
+    rows = written_once(all_days_labelled_scores(spark, root).where("score is not null and not isnan(score)")
+                        .select("dt", "id", "label", "score"), "scored-offers")
+    alerts = auc_per_key(log_days(spark, root), rows, ["dt"]).where(F.col("auc").isNull() | (F.col("auc") < limit)).select("dt", "auc")
+    users = rows.join(alerts, "dt", "left_semi").groupBy("dt", "id").agg(F.count(F.lit(1)).alias("n"))
+    top = users.groupBy("dt").agg(F.max(F.struct("n", (-F.col("id")).alias("minus_id"))).alias("top"), F.sum("n").alias("all"))
+    top = written_once(top.select("dt", (-F.col("top.minus_id")).alias("top_user"), F.round(F.col("top.n") * 100.0 / F.col("all"), 2).alias("top_user_pct")), "top-users")
+    others = rows.join(top, "dt").where("id <> top_user")
+    found = alerts.join(top, "dt", "left").join(roc_auc(others, ["dt"]).select("dt", F.col("auc").alias("auc_without_top_user")), "dt", "left")
+    path = output or job_folder(spark, "auc_limit_alerts", root)
+    found.write.mode("overwrite").parquet(path)
+    return read_written(spark, path, LIMIT_SCHEMA)
