@@ -7,9 +7,10 @@ linked with.
 Vectors are dealt to blocks around a bounded number of centres; a block that
 draws too many is split.  Every block builds one cover tree: nested levels whose
 radii halve, each node holding the vectors near its centre.  Pairs of trees are
-then walked down together.  Two nodes too far apart are dropped, two nodes so
-close that all their members must be linked are counted without looking
-inside, and only the others are opened.  A large group of copies thus costs a few
+then walked down together, by tasks that read the trees where they were
+written.  Two nodes too far apart are dropped, two nodes so close that all their
+members must be linked are counted without looking inside, and only the others
+are opened.  A large group of copies thus costs a few
 node pairs, and pairs of vectors are never written out.
 """
 
@@ -103,7 +104,9 @@ def near_pairs(a: np.ndarray, b: np.ndarray, wide_a: np.ndarray, wide_b: np.ndar
         near[i] = rough[i] >= least(wide_a[i] + wide_b)
     for j in np.flatnonzero(wide_b):
         near[:, j] = rough[:, j] >= least(wide_a + wide_b[j])
-    return np.nonzero(near)
+    some = np.flatnonzero(near.any(axis=1))   # few rows have any, and searching them all takes long
+    i, j = np.nonzero(near[some])
+    return some[i], j
 
 
 def linked_nodes(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -174,9 +177,8 @@ def unit_vectors(raw: Iterator) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pack_tree(frame: pd.DataFrame, least: float) -> dict:
-    tree = CoverTree.build(unit_vectors(frame["vector"]), least)
-    return {"rows": frame["row"].to_numpy(np.int64).tobytes(), "vectors": tree.vectors.tobytes(),
+def _pack_tree(rows: pd.Series, tree: CoverTree) -> dict:
+    return {"rows": rows.to_numpy(np.int64).tobytes(), "vectors": tree.vectors.tobytes(),
             "places": tree.order.astype(np.int64).tobytes(), "nodes": tree.nodes.astype(np.int64).tobytes(),
             "radii": tree.radius.tobytes()}
 
@@ -231,64 +233,52 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9, block_rows: int = BLO
     blocks = dealt.join(F.broadcast(sizes), ["width", "centre"]) \
         .withColumn("split", F.pmod(F.xxhash64("row"), F.col("splits")))
     least = float(distance(np.float64(cosine))) / 4
-    packed = "rows binary, vectors binary, places binary, nodes binary, radii binary"
 
     def build(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([dict(zip(("width", "centre", "split"), key)) | _pack_tree(frame, least)])
+        tree = CoverTree.build(unit_vectors(frame["vector"]), least)
+        return pd.DataFrame([{"block": dict(zip(("width", "centre", "split"), key)),
+                              "centre": tree.vectors[tree.nodes[0, 0]], "radius": tree.radius[0],
+                              "tree": _pack_tree(frame["row"], tree)}])
 
     trees = saved(blocks.groupBy("width", "centre", "split").applyInPandas(
-        build, f"width int, centre int, split long, {packed}")
-        .withColumn("block", F.struct("width", "centre", "split")), "vector-links")
+        build, "block struct<width: int, centre: int, split: long>, centre array<double>, radius double, "
+               "tree struct<rows: binary, vectors: binary, places: binary, nodes: binary, radii: binary>"), "vector-links")
     return _linked(rows, trees, cosine)
 
 
-def _linked(rows: DataFrame, trees: DataFrame, cosine: float) -> DataFrame:
-    """Walk all pairs of trees whose outer balls are near enough and gather their links."""
-    reach = float(distance(np.float64(cosine)))
-    roots = trees.select("block", "vectors", "places", "nodes", "radii", "rows")
-
-    @F.pandas_udf("centre binary, radius double")
-    def ball(vectors: pd.Series, nodes: pd.Series, radii: pd.Series, count: pd.Series) -> pd.DataFrame:
-        out = []
-        for v, n, r, c in zip(vectors, nodes, radii, count):
-            size = len(v) // (c // 8)
-            at = int(np.frombuffer(n, np.int64, 1)[0]) * size
-            out.append((v[at:at + size], np.frombuffer(r, np.float64, 1)[0]))
-        return pd.DataFrame(out, columns=["centre", "radius"])
-
-    outer = roots.select("block", ball("vectors", "nodes", "radii", F.octet_length("rows")).alias("ball")) \
-        .select("block", "ball.*").orderBy("block").collect()
-    names = [tuple(r.block) for r in outer]
-    place = {name: i for i, name in enumerate(names)}
-    shared = trees.sparkSession.sparkContext.broadcast(
-        (place, [np.frombuffer(r.centre) for r in outer], np.array([r.radius for r in outer])))
-
-    @F.pandas_udf("array<struct<a: int, b: int>>")
-    def partners(blocks: pd.DataFrame) -> pd.Series:
-        place, centres, radii = shared.value
-        out = []
-        for name in blocks.itertuples(index=False, name=None):
-            own = place[tuple(map(int, name))]
-            out.append([{"a": min(own, i), "b": max(own, i)} for i in range(len(centres))
-                        if len(centres[i]) == len(centres[own]) and
-                        distance(centres[i] @ centres[own]) <= reach + radii[i] + radii[own] + SLACK])
-        return pd.Series(out)
+def tree_pairs(trees: DataFrame, cosine: float) -> DataFrame:
+    """``same, tree, other``: every two trees whose outer balls are near enough for links, and every tree with itself.
 
-    def meet(frame: pd.DataFrame) -> pd.DataFrame:
-        trees = [_unpack_tree(r) for r in frame.to_dict("records")]
-        (ids_a, a), (ids_b, b) = trees[0], trees[-1]
-        links_a, links_b, label = block_links(a, b, cosine)
-        if len(trees) == 1:
-            ids, links = ids_a, links_a - 1
-            label = np.minimum(label[:len(ids)], label[len(ids):])
-            label = np.where(label >= len(ids), label - len(ids), label)
-        else:
-            ids, links = np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b])
-        some = links > 0
-        return pd.DataFrame({"row": ids[some], "links": links[some], "head": ids[label[some]]})
-
-    met = saved(trees.withColumn("pair", F.explode(partners("block"))).groupBy("pair.a", "pair.b").applyInPandas(
-        meet, "row long, links long, head long"), "vector-links")
+    Every task reads two portions of the written trees, so no tree is copied for each tree that it meets.
+    """
+    a, b = trees.alias("a"), trees.alias("b")
+    cosines = F.aggregate(F.zip_with("a.centre", "b.centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    near = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * cosines)) \
+        <= F.col("a.radius") + F.col("b.radius") + float(distance(np.float64(cosine))) + SLACK
+    met = a.join(b.hint("shuffle_replicate_nl"), (F.col("a.block") <= F.col("b.block"))
+                 & (F.col("a.block.width") == F.col("b.block.width")) & near)
+    return met.select((F.col("a.block") == F.col("b.block")).alias("same"), "a.tree", F.col("b.tree").alias("other"))
+
+
+def _linked(rows: DataFrame, trees: DataFrame, cosine: float) -> DataFrame:
+    """Walk down all pairs of trees that may hold links, and gather these."""
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for same, left, right in batch.itertuples(index=False, name=None):
+                (ids_a, a), (ids_b, b) = _unpack_tree(left), _unpack_tree(right)
+                if same:
+                    b = a
+                links_a, links_b, label = block_links(a, b, cosine)
+                if same:
+                    ids, links = ids_a, links_a - 1
+                    label = np.minimum(label[:len(ids)], label[len(ids):])
+                    label = np.where(label >= len(ids), label - len(ids), label)
+                else:
+                    ids, links = np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b])
+                some = links > 0
+                yield pd.DataFrame({"row": ids[some], "links": links[some], "head": ids[label[some]]})
+
+    met = saved(tree_pairs(trees, cosine).mapInPandas(meet, "row long, links long, head long"), "vector-links")
     links = met.groupBy("row").agg(F.sum("links").alias("n_links"))
     groups = connected_components(met.select(F.col("row").alias("a"), F.col("head").alias("b"))).toDF("row", "group")
     found = saved(rows.select("vec_id", "row").join(links, "row", "left").join(groups, "row", "left").select(

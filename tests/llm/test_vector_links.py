@@ -80,3 +80,15 @@ def test_tables_match_brute_force(spark, data_dir, folder):
         assert computed(got) == expected(rows)
     else:
         assert got.count() == len(rows)
+
+
+def test_trees_meet_once_and_are_not_copied(spark, tmp_path):
+    blocks = [(2, 0, 0), (2, 0, 1), (2, 1, 0), (3, 0, 0)]
+    rows = [(b, [1.0] + [0.0] * (b[0] - 1), 0.5, bytes([i])) for i, b in enumerate(blocks)]
+    far = ((2, 2, 0), [-1.0, 0.0], 0.1, bytes([4]))
+    spark.createDataFrame([*rows, far], "block struct<width: int, centre: int, split: long>, centre array<double>, "
+                                        "radius double, tree binary").write.parquet(str(tmp_path / "trees"))
+    pairs = vector_links.tree_pairs(spark.read.parquet(str(tmp_path / "trees")), 0.9)
+    assert sorted((r.tree[0], r.other[0], r.same) for r in pairs.collect()) == [
+        (0, 0, True), (0, 1, False), (0, 2, False), (1, 1, True), (1, 2, False), (2, 2, True), (3, 3, True), (4, 4, True)]
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
