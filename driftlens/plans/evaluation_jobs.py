@@ -91,11 +91,8 @@ def _late() -> Column:
 
 
 def all_days_labelled_scores(spark: SparkSession, root: str, days: list[str] | None = None,
-                             groups: Sequence[str] = (), at_close: bool = False) -> DataFrame:
-    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt`` and by ``groups`` (keys of ``param``).
-
-    With ``at_close``, only outcomes recorded by the end of their day (UTC) are known.
-    """
+                             groups: Sequence[str] = ()) -> DataFrame:
+    """Labelled rows of every log day (or of ``days``) at once, keyed by ``dt`` and by ``groups`` (keys of ``param``)."""
     from driftlens.sources.tables import scan_days
 
     log, offers, outcomes = _tables(spark, root)
@@ -103,8 +100,6 @@ def all_days_labelled_scores(spark: SparkSession, root: str, days: list[str] | N
         log = scan_days(log, days)
         offers = offers.where(F.col("dt").isin(days))
         outcomes = outcomes.where(F.col("dt").isin(days))
-    if at_close:
-        outcomes = outcomes.where(~_late())
     preds = predictions(log, keep=[partition_date().alias("dt"), *[F.col("param").getItem(g).alias(g) for g in groups]])
     return labelled_scores(preds, offers, outcomes, keys=["dt"], groups=groups, lo=LEVELS[0], hi=LEVELS[1])
 
@@ -331,22 +326,29 @@ def auc_revisions_after_late_outcomes(spark: SparkSession, root: str, output: st
     path = output or job_folder(spark, "auc_revisions", root)
     done = written_values(spark, path, "dt")
     days = sorted(r.dt for r in log_days(spark, root).collect())
-
-    def evaluated(chosen: list[str], at_close: bool) -> DataFrame:
+    if not days:
+        return spark.createDataFrame([], REVISION_SCHEMA).select("dt", *REVISION_COLUMNS)
+    outcomes = read_table(spark, root, "redemptions")
+    late = outcomes.where((F.col("fin") == 1) & _late()).select("dt").distinct()
+    new, touched = [d for d in days if d not in done], sorted({r.dt for r in late.collect()} & {*days})
+    if new or touched:
+        # Both evaluations of a day use the same scores, so the log is read and decoded once for them.
+        scored = all_days_labelled_scores(spark, root, sorted({*new, *touched})).where("score is not null and not isnan(score)")
+        scored = written_once(with_outcome_flag(scored, outcomes.where(~_late()), name="label_at_close")
+                              .select("dt", "score", "label", "label_at_close"), "scored-offers")
+
+    def evaluated(chosen: list[str], label: str) -> DataFrame:
         expected = spark.createDataFrame([(d,) for d in chosen], "dt string")
-        return auc_per_key(expected, all_days_labelled_scores(spark, root, chosen, at_close=at_close), ["dt"])
+        return auc_per_key(expected, scored.where(F.col("dt").isin(chosen)), ["dt"], label=label)
 
-    if new := [d for d in days if d not in done]:
-        first = evaluated(new, True)
+    if new:
+        first = evaluated(new, "label_at_close")
         write_partitions(first.select(F.col("positives").alias("first_positives"), F.col("positives").alias("final_positives"),
                                       F.col("auc").alias("first_auc"), F.col("auc").alias("final_auc"), F.lit(False).alias("revised"), "dt"),
                          path, ["dt"])
-    if not days:
-        return spark.createDataFrame([], REVISION_SCHEMA).select("dt", *REVISION_COLUMNS)
-    late = read_table(spark, root, "redemptions").where((F.col("fin") == 1) & _late()).select("dt").distinct()
-    if touched := sorted({r.dt for r in late.collect()} & {*days}):
+    if touched:
         stored = read_written(spark, path, REVISION_SCHEMA).select("dt", "first_positives", "first_auc", F.col("final_positives").alias("known"))
-        changed = evaluated(touched, False).join(stored, "dt").where("positives > known").select(
+        changed = evaluated(touched, "label").join(stored, "dt").where("positives > known").select(
             "first_positives", F.col("positives").alias("final_positives"), "first_auc", F.col("auc").alias("final_auc"), F.lit(True).alias("revised"), "dt")
         # Written apart first, as the rows to replace are read for it.
         write_partitions(written_once(changed, "changed-auc"), path, ["dt"])
