@@ -1,20 +1,21 @@
-"""Exact Jaccard join of whole texts on word shingles, by groups of similar documents.
+"""Exact Jaccard join of whole texts on word shingles, by crowds of similar documents.
 
-Similar documents are first gathered in groups; a table of tokens by group
-then holds the union of every group's tokens.  How many of a document's
-tokens are in a group's union bounds its overlap with every member, so only
-groups that reach the bound are opened and compared member by member.
+Documents with a min-hash in common are first gathered in crowds; a table of
+tokens by crowd then holds the union of every crowd's tokens.  How many of a
+document's tokens are in a crowd's union bounds its overlap with every member,
+so only crowds that reach the bound are opened and compared member by member.
 
 Steps, all of them over sets of shingles (documents with equal sets are one
 set):
 
-1. Sets that share a min-hash are compared with one leader each; the links
-   found this way make up the groups.
+1. Sets that share a min-hash are compared with a few leaders; the links found
+   this way make up groups, inside which nothing is left to compare.
 2. Every set lists the first tokens of its sorted shingles, so many that two
    sets of the wanted similarity have a tenth of them in common.  Tokens held
    by one group only are dropped; the rest form the table.
-3. Sets are counted against other groups' unions, qualifying groups of
-   several sets are opened, and pairs are compared exactly.
+3. Sets are counted against the unions of crowds.  Where one reaches the bound,
+   it visits the crowd: visitors and members meet in bounded blocks, whose
+   overlaps are one matrix product.  Pairs that may be similar are compared exactly.
 
 Shingles that very many documents share sort last.  They are then hardly ever
 among the listed tokens, except in documents that consist of them.  The order
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 
 from driftlens.llm.common import portions, saved, text_or_empty
 from driftlens.llm.components import connected_components
-from driftlens.llm.hash_filter import filter_of, hash_filter, holds, may_hold
+from driftlens.llm.hash_filter import filter_of, hash_filter, holds
 from driftlens.llm.shingles import SHINGLE_WORDS, mixed, set_hash, shingle_sets
 from driftlens.sources.tables import read_table
 
@@ -53,6 +54,9 @@ PART_SETS, DEALS = 8, 16
 #: Tokens in one part of the token table while it is built.
 PART_TOKENS = 1 << 20
 
+#: Sets and tokens on either side of a block of sets that are compared at a time, and the tokens of one matrix product.
+BLOCK_SETS, BLOCK_TOKENS, PRODUCT_TOKENS = 1024, 1 << 18, 4096
+
 FREQUENT_BIT = 1 << 62
 
 
@@ -88,17 +92,37 @@ def tokens_listed(size: int, percent: int) -> int:
     return min(size, size - -(-percent * size // 100) + size // 10 + 1)
 
 
-def tokens_needed(a: Column, b: Column, percent: int) -> Column:
-    """How many listed tokens two similar sets of the sizes ``a`` and ``b`` have in common at least.
+def tokens_needed(a, b, percent: int, ceil=F.ceil, floor=F.floor, least=F.least):
+    """How many listed tokens two similar sets of the sizes ``a`` and ``b`` have in common at least, if any.
 
     Similar sets share so many shingles that few of either are missing in the other, and those few may all be listed.
+    Sizes are columns, or arrays if the functions are those of numpy.
     """
-    shared = F.ceil((a + b) * percent / F.lit(100 + percent))
-
-    def listed(size: Column) -> Column:
-        return F.least(size, size - F.ceil(size * percent / F.lit(100)) + F.floor(size / 10) + 1)
-
-    return F.greatest(F.lit(1), F.least(listed(a) - a, listed(b) - b) + shared)
+    def listed(size):
+        return least(size, size - ceil(size * percent / 100) + floor(size / 10) + 1)
+
+    return least(listed(a) - a, listed(b) - b) + ceil((a + b) * percent / (100 + percent))
+
+
+def similar_in_block(visitors: pd.DataFrame, members: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the visitors and members of different groups that may be similar, by the ``tokens`` they list."""
+    sides = [(np.concatenate([*side["tokens"]]), np.repeat(np.arange(len(side)), side["tokens"].map(len)))
+             for side in (visitors, members)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    overlap = np.zeros((len(visitors), len(members)), np.float32)
+    for at in range(0, len(common), PRODUCT_TOKENS):
+        some = common[at:at + PRODUCT_TOKENS]
+        held = []
+        for side, (tokens, rows) in zip((visitors, members), sides):
+            place = np.minimum(np.searchsorted(some, tokens), len(some) - 1)
+            found = some[place] == tokens
+            held.append(np.zeros((len(side), len(some)), np.float32))
+            held[-1][rows[found], place[found]] = 1
+        overlap += held[0] @ held[1].T
+    a, b = visitors["size"].to_numpy()[:, None], members["size"].to_numpy()[None, :]
+    return np.nonzero((overlap > 0) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+                      & (overlap >= tokens_needed(a, b, percent, np.ceil, np.floor, np.minimum))
+                      & (visitors["group"].to_numpy()[:, None] != members["group"].to_numpy()[None, :]))
 
 
 class JaccardJoin:
@@ -132,12 +156,23 @@ class JaccardJoin:
         return saved(self.docs.select("doc_id", text_or_empty(self.docs["text"]).alias("text")).mapInArrow(sign, schema),
                      "near-dedup")
 
-    def leader_pairs(self, sets: DataFrame) -> DataFrame:
-        """``a, b``: every set with the leader that it shares most min-hashes with, and members of large families with some others."""
+    def min_hashes(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each set's min-hashes, and those that several sets have with the number of these and their leader."""
         keys = sets.select("set_id", "size", F.posexplode(F.array(*[f"key{k}" for k in range(MIN_HASHES)]))
                            .alias("k", "value"))
         leaders = keys.groupBy("k", "value").agg(
             F.min(F.struct("set_id", "size")).alias("leader"), F.count("*").alias("held")).where("held > 1")
+        return keys, leaders
+
+    def crowds(self, sets: DataFrame) -> DataFrame:
+        """``set_id, size, crowd``: the most widely held min-hash of every set that shares one."""
+        keys, leaders = self.min_hashes(sets)
+        return saved(keys.join(leaders, ["k", "value"]).groupBy("set_id", "size")
+                     .agg(F.max(F.struct("held", "k", "value")).alias("crowd")), "near-dedup")
+
+    def leader_pairs(self, sets: DataFrame, crowds: DataFrame) -> DataFrame:
+        """``a, b``: every set with the leader that it shares most min-hashes with, and members of large families with some others."""
+        keys, leaders = self.min_hashes(sets)
         met = (keys.join(leaders, ["k", "value"])
                .where((F.col("leader.set_id") != F.col("set_id")) & self.sizes_fit(F.col("size"), F.col("leader.size")))
                .groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(F.count("*").alias("times")))
@@ -145,10 +180,8 @@ class JaccardJoin:
             F.col("best.leader").alias("a"), F.col("set_id").alias("b"))
         # No single leader is similar to all of a large family.  Its members are dealt into small
         # parts several times over, each time anew, and meet the leader of each part.
-        crowds = (keys.join(leaders.where(F.col("held") > PART_SETS), ["k", "value"]).groupBy("set_id", "size")
-                  .agg(F.max(F.struct("held", "k", "value")).alias("crowd")))
         deals = F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal")
-        parts = crowds.select("set_id", "size", "crowd", deals).withColumn(
+        parts = crowds.where(F.col("crowd.held") > PART_SETS).select("set_id", "size", "crowd", deals).withColumn(
             "part", F.pmod(F.xxhash64("set_id", "deal"), F.ceil(F.col("crowd.held") / PART_SETS)))
         heads = parts.groupBy("crowd", "deal", "part").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(0)), "set_id", "size")).alias("head"))
         family = parts.join(heads, ["crowd", "deal", "part"]).where(
@@ -231,56 +264,81 @@ class JaccardJoin:
         return (self.texts.mapInArrow(list_tokens, "part int, tokens binary, sets binary")
                 .groupBy("part").applyInPandas(shared_tokens, "token long, set_id long"))
 
-    def pairs_across_groups(self, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    def pairs_across_groups(self, sets: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:
         """``a, b``: sets of different groups that may be similar."""
         total = sets.agg(F.sum("size")).first()[0] or 0
-        parts = max(8, total * 35 // 100 // PART_TOKENS + 1)
-        grouped = sets.select("set_id", "size").join(groups, "set_id", "left").select(
-            "set_id", "size", F.col("group").isNull().alias("alone"), F.coalesce("group", "set_id").alias("group"))
-        held = saved(self.token_table(int(parts)).join(grouped, "set_id"), "near-dedup")
+        parts = int(max(8, total * 35 // 100 // PART_TOKENS + 1))
+        crowd = crowds.select("set_id", F.xxhash64("crowd.k", "crowd.value").alias("crowd"))
+        placed = sets.select("set_id", "size").join(groups, "set_id", "left").join(crowd, "set_id", "left").select(
+            "set_id", "size", F.coalesce("group", "set_id").alias("group"), F.coalesce("crowd", "set_id").alias("crowd"))
+        held = saved(self.token_table(parts).join(placed, "set_id"), "near-dedup")
         apart = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
             .where("low <> high").select("token")
-        table = saved(held.join(apart, "token"), "near-dedup")
+        listed = saved(held.join(apart, "token").groupBy("set_id", "size", "group", "crowd")
+                       .agg(F.collect_list("token").alias("tokens")), "near-dedup")
+        table = listed.withColumn("token", F.explode("tokens")).drop("tokens")
 
         # The smaller of two similar sets has at least this share of the larger one's size.
         least = tokens_shared(F.ceil(F.col("size") * F.lit(self.percent) / 100))
-        unions = table.groupBy("token", F.col("group").alias("other")).agg(
-            F.max("size").alias("largest"), F.any_value("alone").alias("other_alone"))
-        # Two sets that are each in no group meet once.
+        single = listed.groupBy(F.col("crowd").alias("other")).agg(
+            F.count("*").alias("members"), F.min("set_id").alias("member"), F.min("size").alias("member_size"))
+        unions = table.groupBy("token", F.col("crowd").alias("other")).agg(
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("group").alias("low"), F.max("group").alias("high"))
+        # Of two crowds, the sets of one visit the other.  Tokens that only a set's own group holds there do not count.
         met = saved(
             table.join(unions, "token")
-            .where((F.col("group") != F.col("other")) & (~F.col("alone") | ~F.col("other_alone") | (F.col("group") < F.col("other")))
-                   & (F.lit(100) * F.col("largest") >= F.lit(self.percent) * F.col("size")))
-            .groupBy("set_id", "size", "other", "other_alone").agg(F.count("*").alias("overlap"), F.max("largest").alias("largest"))
-            .where(F.when(F.col("other_alone"), self.sizes_fit(F.col("size"), F.col("largest"))
-                          & (F.col("overlap") >= tokens_needed(F.col("size"), F.col("largest"), self.percent)))
-                   .otherwise(F.col("overlap") >= least)), "near-dedup")
-        # The union of a group of one is that set itself, so there is nothing left to open.
-        single = met.where("other_alone").select("set_id", F.col("other").alias("member"))
-        opened = met.where(~F.col("other_alone")).select("set_id", "other")
-        members = table.select("token", F.col("set_id").alias("member"), F.col("size").alias("member_size"),
-                               F.col("group").alias("other"))
-        # Tokens that the opened group lacks stay behind, all but a few.
-        entry = F.xxhash64("token", "other")
-        in_union = may_hold(self.docs.sparkSession, hash_filter(
-            unions.select(entry.alias("entry")), "entry", repeated=False))
-        inside = (table.select("token", "set_id", "size").join(opened, "set_id").where(in_union(entry)).join(members, ["token", "other"])
-                  .where(self.sizes_fit(F.col("size"), F.col("member_size")))
-                  .groupBy("set_id", "member")
-                  .agg(F.count("*").alias("overlap"), F.max("size").alias("size"), F.max("member_size").alias("member_size"))
-                  .where(F.col("overlap") >= tokens_needed(F.col("size"), F.col("member_size"), self.percent)).select("set_id", "member"))
-        return single.unionByName(inside).select(
+            .where((F.col("crowd") <= F.col("other")) & ((F.col("low") != F.col("group")) | (F.col("high") != F.col("group")))
+                   & (F.lit(100) * F.col("largest") >= F.lit(self.percent) * F.col("size"))
+                   & (F.lit(100) * F.col("size") >= F.lit(self.percent) * F.col("smallest")))
+            .groupBy("set_id", "size", "other").agg(F.count("*").alias("overlap"))
+            .where(F.col("overlap") >= least).join(single, "other")
+            .where((F.col("members") > 1) | self.sizes_fit(F.col("size"), F.col("member_size"))
+                   & (F.col("overlap") >= tokens_needed(F.col("size"), F.col("member_size"), self.percent))), "near-dedup")
+        # The union of a crowd of one is that set itself, so there is nothing left to open.
+        alone = met.where("members = 1").select("set_id", "member")
+        return alone.unionByName(self.pairs_in_crowds(listed, met.where("members > 1").select("set_id", "other"), parts)).select(
             F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct()
 
+    def pairs_in_crowds(self, listed: DataFrame, visits: DataFrame, parts: int) -> DataFrame:
+        """``set_id, member``: visitors with the members of the crowd ``other`` that may be similar to them."""
+        percent = self.percent
+        sides = {"visitor": listed.drop("crowd").join(visits, "set_id"),
+                 "member": listed.withColumnRenamed("crowd", "other").join(visits.select("other").distinct(), "other")}
+        blocks = [side.groupBy("other").agg(F.ceil(F.greatest(
+            F.count("*") / BLOCK_SETS, F.sum(F.size("tokens")) / BLOCK_TOKENS)).alias(f"{name}_blocks"))
+            for name, side in sides.items()]
+        blocks = saved(blocks[0].join(blocks[1], "other"), "near-dedup")
+
+        def placed(name: str, facing: str) -> DataFrame:
+            return sides[name].join(blocks, "other").select(
+                "set_id", "size", "group", "tokens", "other", F.lit(name == "member").alias("is_member"),
+                F.pmod(F.xxhash64("set_id"), f"{name}_blocks").alias(name),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{facing}_blocks") - 1)).alias(facing))
+
+        def compare(frame: pd.DataFrame) -> pd.DataFrame:
+            found = [np.empty((2, 0), np.int64)]
+            for _, block in frame.groupby("block", sort=False):
+                visitors, members = block[~block["is_member"]], block[block["is_member"]]
+                if len(visitors) and len(members):
+                    a, b = similar_in_block(visitors, members, percent)
+                    found.append(np.stack([visitors["set_id"].to_numpy()[a], members["set_id"].to_numpy()[b]]))
+            return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["set_id", "member"])
+
+        block = F.xxhash64("other", "visitor", "member")
+        return (placed("visitor", "member").unionByName(placed("member", "visitor"))
+                .select("set_id", "size", "group", "tokens", "is_member", block.alias("block"), F.pmod(block, F.lit(8 * parts)).alias("part"))
+                .groupBy("part").applyInPandas(compare, "set_id long, member long"))
+
     def components(self) -> DataFrame:
         """See :func:`near_duplicate_groups`."""
         signed = self.signatures()
         sets = saved(signed.where("size > 0").groupBy("set_id").agg(
             F.max("size").alias("size"), *[F.max(f"key{k}").alias(f"key{k}") for k in range(MIN_HASHES)]),
             "near-dedup")
-        links = self.links(self.leader_pairs(sets))
+        crowds = self.crowds(sets)
+        links = self.links(self.leader_pairs(sets, crowds))
         groups = connected_components(links).toDF("set_id", "group")
-        more = self.links(self.pairs_across_groups(sets, groups))
+        more = self.links(self.pairs_across_groups(sets, crowds, groups))
         if not more.isEmpty():
             groups = connected_components(links.unionByName(more)).toDF("set_id", "group")
         found = saved(signed.select("doc_id", "set_id", "size").join(groups, "set_id", "left").select(

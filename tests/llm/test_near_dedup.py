@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -45,6 +46,24 @@ def test_links_across_groups_that_share_a_passage(spark):
     assert computed(near_dedup.near_duplicate_groups(documents(spark, rows).repartition(4))) == expected(rows)
 
 
+def test_large_family_of_texts_that_are_mostly_not_linked(spark, monkeypatch):
+    """Edited copies of one text form few crowds, which are compared in several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_dedup, "PRODUCT_TOKENS", 50)
+    draw = random.Random(5)
+    rows = []
+    for doc_id in range(150):
+        text = [f"w{i}" for i in range(120)]
+        for _ in range(draw.choice([1, 3, 5])):
+            text[draw.randrange(120)] = f"n{draw.randrange(10_000)}"
+        rows.append((doc_id, " ".join(text), "s"))
+    docs = documents(spark, rows)
+    assert computed(near_dedup.near_duplicate_groups(docs)) == expected(rows)
+    join = near_dedup.JaccardJoin(docs)
+    crowds = join.crowds(join.signatures())
+    assert crowds.select("crowd").distinct().count() <= 15
+
+
 def test_empty_table(spark):
     assert near_dedup.near_duplicate_groups(documents(spark, [])).count() == 0
 
