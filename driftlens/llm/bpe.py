@@ -17,11 +17,11 @@ executors.
 from __future__ import annotations
 
 import functools
-import hashlib
 import itertools
 import json
 import os
 import unicodedata
+import weakref
 from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterable, Iterator
 from string import ascii_lowercase
@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +81,9 @@ class MergeList:
         for i, (a, b) in enumerate(merges):
             if self.parts[a + b][2] == i and a in reached and b in reached and not self._joined(a, b, i):
                 reached[a + b] = vocab[a + b]
-        self.inner = {s: i for s, i in reached.items() if not s.endswith(end)}
-        self.final = {s.removesuffix(end): i for s, i in reached.items() if s.endswith(end)}
+        #: Tokens by their symbols, inside a word and at its end.  Borders refer to these strings instead of copies.
+        self.inner = {s: s for s in reached if not s.endswith(end)}
+        self.final = {s.removesuffix(end): s for s in reached if s.endswith(end)}
         #: No token covers more symbols, so no later symbol changes a border further back than that.
         self.lookahead = max(map(len, [*self.inner, *self.final]))
 
@@ -115,8 +117,8 @@ class MergeList:
         done = 0                          # symbols whose tokens are emitted
         for at in range(1, size):
             for start in range(max(done, at - reach), at):
-                piece = symbols[start:at]
-                if piece in inner:
+                piece = inner.get(symbols[start:at])
+                if piece:
                     before = last[start - done]
                     if before is None or borders[before, piece]:
                         last.append(piece)
@@ -126,11 +128,11 @@ class MergeList:
                 yield from self._path(last, stable)
                 done, last = done + stable, last[stable:]
         for start in range(max(done, size - reach), size):
-            piece = symbols[start:]
-            if piece in self.final:
+            piece = self.final.get(symbols[start:])
+            if piece:
                 before = last[start - done]
-                if before is None or borders[before, piece + self.end]:
-                    last.append(piece + self.end)
+                if before is None or borders[before, piece]:
+                    last.append(piece)
                     break
         yield from self._path(last, size - done)
 
@@ -190,11 +192,16 @@ class Tokenizer:
         return tuple(map(self.vocab.__getitem__, self.merges.encode(symbols)))
 
     def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        if self.letters_join and piece.isascii() and piece.isalpha():
-            return self.word_ids[piece.lower()]
+        if self._is_one_word(piece):
+            return self._word_ids(piece) if piece.islower() else self.piece_ids[piece.lower()]
         # Lower case letter by letter: no special form for a sigma that ends a word.
         plain = unicodedata.normalize("NFC", piece).replace("\u03a3", "\u03c3").lower()
-        return tuple(itertools.chain.from_iterable(map(self.word_ids.__getitem__, self.words(plain))))
+        return tuple(itertools.chain.from_iterable(
+            (self.piece_ids if self._is_one_word(word) else self.word_ids)[word] for word in self.words(plain)))
+
+    def _is_one_word(self, text: str) -> bool:
+        """Is the text a run of plain letters?  As a piece it is then remembered, so it need not be as a word."""
+        return self.letters_join and text.isascii() and text.isalpha()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens count as those tokens."""
@@ -226,6 +233,10 @@ class TokenStringDecoder:
         return lead + words
 
 
+#: Code points of byte symbols with the bytes they stand for.
+SYMBOL_BYTES = {ord(s): b for b, s in enumerate(byte_symbols())}
+
+
 class PlainTextDecoder:
     """Turns tokens back into readable text: bytes are joined to characters, word ends are spaces.
 
@@ -235,51 +246,44 @@ class PlainTextDecoder:
 
     def __init__(self, tokens: dict[int, str], end: str = "</w>"):
         self.tokens, self.end = tokens, end
-        self.byte_of = {s: b for b, s in enumerate(byte_symbols())}
         self.characters = getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int], final: bool = False) -> str:
         """The text that these next tokens complete."""
-        out = []
-        for token in map(self.tokens.__getitem__, ids):
-            stem = token.removesuffix(self.end)
-            out.append(self.characters.decode(bytes(self.byte_of[s] for s in stem)))
-            if stem != token:
-                out.append(self.characters.decode(b" "))
-        return "".join(out) + self.characters.decode(b"", final)
+        # No token spells a line feed, so it can mark where each one ends.
+        spelled = "".join(f"{token}\n" for token in map(self.tokens.__getitem__, ids))
+        symbols = spelled.replace(self.end + "\n", " ").replace("\n", "")
+        return self.characters.decode(symbols.translate(SYMBOL_BYTES).encode("latin-1"), final)
 
 
-@functools.lru_cache(maxsize=4)
-def _loaded(kind: Callable, source: _Source):
-    return kind(source.text)
+#: What a Python process made of each broadcast file.  Spark drops a broadcast from a process whose next task
+#: does without it, and the tokenizer with all its remembered words goes with it.
+_loaded: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 class _Source:
-    """The vocabulary file's text; equal files are equal keys, so a Python process parses each once."""
-
-    def __init__(self, shared, digest: str):
-        self.shared, self.digest = shared, digest
+    """The text of a vocabulary file, which a Python process parses once while its tasks use it."""
 
-    @property
-    def text(self) -> str:
-        return self.shared.value
-
-    def __eq__(self, other):
-        return isinstance(other, _Source) and self.digest == other.digest
-
-    def __hash__(self):
-        return hash(self.digest)
+    def __init__(self, shared: Broadcast):
+        self.shared = shared
 
     def load(self, kind: Callable):
         """What ``kind`` makes of the file's text."""
-        return _loaded(kind, self)
+        found = _loaded.setdefault(self.shared, {})
+        if kind not in found:
+            found[kind] = kind(self.shared.value)
+        return found[kind]
+
+
+@functools.lru_cache(maxsize=4)
+def _broadcast(context: SparkContext, text: str) -> Broadcast:
+    return context.broadcast(text)
 
 
 def vocabulary(spark: SparkSession, path: str) -> _Source:
-    """Read a vocabulary file and share it with the executors."""
+    """Read a vocabulary file and share it with the executors; equal files are shared once."""
     with open(path, encoding="utf-8") as file:
-        text = file.read()
-    return _Source(spark.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest())
+        return _Source(_broadcast(spark.sparkContext, file.read()))
 
 
 def encode_documents(docs: DataFrame, path: str, ids: str = "token_ids", decoded: str | None = None,

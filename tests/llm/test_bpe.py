@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import gc
 import hashlib
 import random
+import weakref
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer as Library
@@ -61,3 +64,13 @@ def test_readable_text_and_other_columns(spark):
     assert [r.decoded for r in rows] == ["", "", "hello , world ", "hello , world "]
     assert [r.source for r in rows] == ["a", "b", None, None]
     assert bpe.encode_documents(documents(spark, []), path).count() == 0
+
+
+def test_tokenizer_is_freed_with_its_broadcast(spark):
+    source = bpe._Source(type("Shared", (), {"value": Path(bpe.default_vocabulary()).read_text(encoding="utf-8")})())
+    loaded = weakref.ref(source.load(bpe.Tokenizer))
+    assert source.load(bpe.Tokenizer) is loaded()
+    del source
+    gc.collect()
+    assert loaded() is None
+    assert bpe.vocabulary(spark, bpe.default_vocabulary()).shared is bpe.vocabulary(spark, bpe.default_vocabulary()).shared
