@@ -16,20 +16,50 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlens.llm.common import WORD_SPACE, saved, text_or_empty
-from driftlens.llm.hash_filter import hash_filter, may_hold
+from driftlens.llm.hash_filter import hash_filter, holds, may_hold
 from driftlens.sources.tables import read_table
 
+
+def _digests(texts: pd.Series) -> pd.Series:
+    space = WORD_SPACE.encode()
+    return texts.map(lambda text: hashlib.sha256(text.translate(None, space)).hexdigest()).astype("object")
+
+
+def _first_bits(digests: pd.Series) -> np.ndarray:
+    """The first 64 bits of each digest."""
+    return np.frombuffer(bytes.fromhex("".join(d[:16] for d in digests)), np.uint64)
+
+
 @F.pandas_udf(T.StringType())
 def digest_without_space(texts: pd.Series) -> pd.Series:
     """SHA-256 (lowercase hex) of UTF-8 texts with the white space removed."""
-    space = WORD_SPACE.encode()
-    return texts.map(lambda text: hashlib.sha256(text.translate(None, space)).hexdigest()).astype("object")
+    return _digests(texts)
+
+
+@F.pandas_udf(T.LongType())
+def hash_without_space(texts: pd.Series) -> pd.Series:
+    """The first 64 bits of :func:`digest_without_space`."""
+    return pd.Series(_first_bits(_digests(texts)).view(np.int64))
+
+
+def digest_if_repeated(spark: SparkSession, packed: np.ndarray):
+    """A column function: the digest of a text whose hash may be in the filter, else NULL."""
+    shared = spark.sparkContext.broadcast(packed)
+
+    @F.pandas_udf(T.StringType())
+    def digest(texts: pd.Series) -> pd.Series:
+        found = _digests(texts)
+        return found.where(holds(shared.value, _first_bits(found)), None)
+
+    # Spark then computes it once, not again for rows that a filter on it has passed.
+    return digest.asNondeterministic()
 
 
 def text_digest(column: Column | str = "text") -> Column:
@@ -77,17 +107,19 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = 1 << 23) -> DataF
     Chooses the same rows as :func:`exact_groups`.  Rows whose text is
     certainly unique never leave their task; the others are reduced to the
     best row per text before and after the shuffle.
+
+    No stage has two Python steps, as each of them keeps a process of its own
+    on the executor, whose memory later steps fill as well.
     """
-    rows = docs.select(F.struct("*").alias("doc"), text_digest(docs["text"]).alias("digest"),
-                       F.char_length(text_or_empty(docs["text"])).alias("length"))
-    hashed = rows.withColumn("hash", F.xxhash64("digest"))
-    repeated = may_hold(docs.sparkSession, hash_filter(
-        hashed.select("hash"), "hash", repeated=True, max_bytes=max_filter_bytes))
-    flagged = hashed.withColumn("maybe", repeated("hash"))
+    text = text_or_empty(docs["text"])
+    hashes = saved(docs.select(hash_without_space(text.cast("binary")).alias("hash")), "exact-dedup")
+    repeated = digest_if_repeated(docs.sparkSession, hash_filter(hashes, "hash", repeated=True, max_bytes=max_filter_bytes))
+    flagged = docs.select(F.struct("*").alias("doc"), repeated(text.cast("binary")).alias("digest"),
+                          F.char_length(text).alias("length"))
     best = F.struct((-F.col("length")).alias("a"), F.col("doc.doc_id").isNull().alias("b"),
                     F.col("doc.doc_id").alias("c"))
-    chosen = flagged.where("maybe").groupBy("digest").agg(F.min_by("doc", best).alias("doc"))
-    return flagged.where(~F.col("maybe")).select("doc").unionByName(chosen.select("doc")).select("doc.*")
+    chosen = flagged.where("digest is not null").groupBy("digest").agg(F.min_by("doc", best).alias("doc"))
+    return flagged.where("digest is null").select("doc").unionByName(chosen.select("doc")).select("doc.*")
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,13 @@ def test_dropping_copies_keeps_columns_of_any_name(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
 
 
+def test_dropping_copies_runs_one_python_step_for_each_kind_of_rows(spark):
+    docs = documents(spark, [(1, "a b", "x"), (2, "ab", "x"), (3, "c", "y")])
+    plan = exact_dedup.drop_exact_copies(docs)._jdf.queryExecution().sparkPlan().toString()
+    unique, repeated = 1, 1
+    assert plan.count("ArrowEvalPython ") == unique + repeated, plan
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert exact_dedup.exact_groups(docs).count() == 0
