@@ -8,8 +8,9 @@ so only crowds that reach the bound are opened and compared member by member.
 Steps, all of them over sets of shingles (documents with equal sets are one
 set):
 
-1. Sets that share a min-hash are compared with a few leaders; the links found
-   this way make up groups, inside which nothing is left to compare.
+1. Sets that share a min-hash meet in small parties, whose members are compared
+   with each other; the links found this way make up groups, inside which
+   nothing is left to compare.
 2. Every set lists the first tokens of its sorted shingles, so many that two
    sets of the wanted similarity have a tenth of them in common.  Tokens held
    by one group only are dropped; the rest form the table.
@@ -25,6 +26,7 @@ affects the work only, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -45,11 +47,14 @@ FREQUENT_SHINGLES = 1 << 18
 #: Bytes of text whose shingles a task holds at a time.
 SLICE_TEXT = 4 << 20
 
-#: Independent min-hashes by which a set finds leaders.
+#: Independent min-hashes by which a set finds others.
 MIN_HASHES = 4
 
-#: A family of more sets than this is dealt into parts of about this size, so many times.
-PART_SETS, DEALS = 8, 16
+#: More sets than this with one min-hash are dealt into parties of about this size.
+PARTY_SETS = 12
+
+#: How often a set is dealt among those with its most widely held min-hash, and with the next one.
+DEALS = 2, 1
 
 #: Tokens in one part of the token table while it is built.
 PART_TOKENS = 1 << 20
@@ -125,6 +130,14 @@ def similar_in_block(visitors: pd.DataFrame, members: pd.DataFrame, percent: int
                       & (visitors["group"].to_numpy()[:, None] != members["group"].to_numpy()[None, :]))
 
 
+def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Is the Jaccard similarity of two sorted sets at least ``percent`` per cent?"""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 class JaccardJoin:
     """The join over one table of documents; ``percent`` is the least similarity that links."""
 
@@ -170,32 +183,51 @@ class JaccardJoin:
         return saved(keys.join(leaders, ["k", "value"]).groupBy("set_id", "size")
                      .agg(F.max(F.struct("held", "k", "value")).alias("crowd")), "near-dedup")
 
-    def leader_pairs(self, sets: DataFrame, crowds: DataFrame) -> DataFrame:
-        """``a, b``: every set with the leader that it shares most min-hashes with, and members of large families with some others."""
+    def parties(self, sets: DataFrame) -> DataFrame:
+        """``node, party``: the few small parties in which every set meets others that it shares min-hashes with."""
         keys, leaders = self.min_hashes(sets)
-        met = (keys.join(leaders, ["k", "value"])
+        shared = keys.join(leaders, ["k", "value"])
+        met = (shared.where(F.col("held") <= PARTY_SETS)
                .where((F.col("leader.set_id") != F.col("set_id")) & self.sizes_fit(F.col("size"), F.col("leader.size")))
                .groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(F.count("*").alias("times")))
+        # A set joins the leader that it shares most min-hashes with.
         nearest = met.groupBy("set_id").agg(F.max(F.struct("times", "leader")).alias("best")).select(
-            F.col("best.leader").alias("a"), F.col("set_id").alias("b"))
-        # No single leader is similar to all of a large family.  Its members are dealt into small
-        # parts several times over, each time anew, and meet the leader of each part.
-        deals = F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal")
-        parts = crowds.where(F.col("crowd.held") > PART_SETS).select("set_id", "size", "crowd", deals).withColumn(
-            "part", F.pmod(F.xxhash64("set_id", "deal"), F.ceil(F.col("crowd.held") / PART_SETS)))
-        heads = parts.groupBy("crowd", "deal", "part").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(0)), "set_id", "size")).alias("head"))
-        family = parts.join(heads, ["crowd", "deal", "part"]).where(
-            (F.col("head.set_id") != F.col("set_id")) & self.sizes_fit(F.col("size"), F.col("head.size")))
-        pair = F.col("head.set_id"), F.col("set_id")
-        return nearest.unionByName(family.select(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"))).distinct()
+            F.explode(F.array("set_id", "best.leader")).alias("node"), F.xxhash64("best.leader").alias("party"))
+        # Large crowds are dealt into parties, each time anew, so that links lead through all of a crowd.  The next
+        # min-hash does the same for those that an edit has robbed of the first.
+        crowds = shared.where(F.col("held") > PARTY_SETS).groupBy("set_id").agg(
+            F.sort_array(F.collect_list(F.struct("held", "k", "value")), asc=False).alias("crowds"))
+        dealt = crowds.select("set_id", F.posexplode(F.slice("crowds", 1, len(DEALS))).alias("nth", "crowd")).select(
+            "set_id", "crowd", F.explode(F.sequence(F.lit(1), F.element_at(F.array(*map(F.lit, DEALS)), F.col("nth") + 1))).alias("deal"))
+        part = F.pmod(F.xxhash64("set_id", "crowd.k", "deal"), F.ceil(F.col("crowd.held") / PARTY_SETS))
+        return nearest.unionByName(dealt.select(
+            F.col("set_id").alias("node"), F.xxhash64("crowd.k", "crowd.value", "deal", part).alias("party"))).distinct()
+
+    def party_links(self, parties: DataFrame, parts: int) -> DataFrame:
+        """``a, b``: links that connect all members of a party which links between its members connect."""
+        percent = self.percent
+        parties = saved(parties, "near-dedup")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of sets ``a, b`` whose similarity, computed on all shingles, is large enough."""
-        words, percent = self.words, self.percent
-        pairs = saved(pairs, "near-dedup")
-        if pairs.isEmpty():
-            return pairs
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        def connect(frame: pd.DataFrame) -> pd.DataFrame:
+            found = []
+            for _, party in frame.groupby("party", sort=False):
+                names = party["node"].to_list()
+                sets = [np.frombuffer(s, np.uint64) for s in party["shingles"]]
+                group = [*range(len(sets))]
+                for i, j in combinations(range(len(sets)), 2):
+                    if group[i] != group[j] and similar_sets(sets[i], sets[j], percent):
+                        found.append((names[i], names[j]))
+                        group = [group[i] if g == group[j] else g for g in group]
+            return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+        return saved(self.shingles_of(parties.select("node").distinct()).join(parties, "node")
+                     .select("node", "shingles", "party", F.pmod("party", F.lit(parts)).alias("part"))
+                     .groupBy("part").applyInPandas(connect, "a long, b long"), "near-dedup")
+
+    def shingles_of(self, wanted: DataFrame) -> DataFrame:
+        """``node, shingles`` of the sets in the column ``node``."""
+        words = self.words
+        wanted = saved(wanted, "near-dedup")
         shared = self.docs.sparkSession.sparkContext.broadcast(hash_filter(wanted, "node", repeated=False))
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,17 +238,21 @@ class JaccardJoin:
                 yield pa.record_batch([pa.array(names), pa.array([sets[n].tobytes() for n in names], pa.binary())],
                                       ["node", "shingles"])
 
-        sets = saved(self.texts.mapInArrow(pick, "node long, shingles binary").join(wanted, "node", "left_semi")
-                     .groupBy("node").agg(F.any_value("shingles").alias("shingles")), "near-dedup")
+        return (self.texts.mapInArrow(pick, "node long, shingles binary").join(wanted, "node", "left_semi")
+                .groupBy("node").agg(F.any_value("shingles").alias("shingles")))
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of sets ``a, b`` whose similarity, computed on all shingles, is large enough."""
+        percent = self.percent
+        pairs = saved(pairs, "near-dedup")
+        if pairs.isEmpty():
+            return pairs
+        sets = saved(self.shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "near-dedup")
 
         @F.pandas_udf("boolean")
         def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-            found = []
-            for a, b in zip(left, right):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(100 * common >= percent * (len(a) + len(b) - common))
-            return pd.Series(found, dtype=bool)
+            return pd.Series([similar_sets(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
+                              for a, b in zip(left, right)], dtype=bool)
 
         return saved(pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
                      .where(similar("left", "right")).select("a", "b"), "near-dedup")
@@ -264,9 +300,8 @@ class JaccardJoin:
         return (self.texts.mapInArrow(list_tokens, "part int, tokens binary, sets binary")
                 .groupBy("part").applyInPandas(shared_tokens, "token long, set_id long"))
 
-    def pairs_across_groups(self, sets: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:
-        """``a, b``: sets of different groups that may be similar."""
-        total = sets.agg(F.sum("size")).first()[0] or 0
+    def pairs_across_groups(self, sets: DataFrame, crowds: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+        """``a, b``: sets of different groups that may be similar; ``total`` is the size of all sets."""
         parts = int(max(8, total * 35 // 100 // PART_TOKENS + 1))
         crowd = crowds.select("set_id", F.xxhash64("crowd.k", "crowd.value").alias("crowd"))
         placed = sets.select("set_id", "size").join(groups, "set_id", "left").join(crowd, "set_id", "left").select(
@@ -336,9 +371,11 @@ class JaccardJoin:
             F.max("size").alias("size"), *[F.max(f"key{k}").alias(f"key{k}") for k in range(MIN_HASHES)]),
             "near-dedup")
         crowds = self.crowds(sets)
-        links = self.links(self.leader_pairs(sets, crowds))
+        total = sets.agg(F.sum("size")).first()[0] or 0
+        # A set is in few parties, so this bounds what one part holds, however many of the sets meet others.
+        links = self.party_links(self.parties(sets), int(max(8, (sum(DEALS) + 2) * total // PART_TOKENS + 1)))
         groups = connected_components(links).toDF("set_id", "group")
-        more = self.links(self.pairs_across_groups(sets, crowds, groups))
+        more = self.links(self.pairs_across_groups(sets, crowds, groups, total))
         if not more.isEmpty():
             groups = connected_components(links.unionByName(more)).toDF("set_id", "group")
         found = saved(signed.select("doc_id", "set_id", "size").join(groups, "set_id", "left").select(

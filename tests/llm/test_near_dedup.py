@@ -64,6 +64,19 @@ def test_large_family_of_texts_that_are_mostly_not_linked(spark, monkeypatch):
     assert crowds.select("crowd").distinct().count() <= 15
 
 
+def test_large_family_of_near_copies_is_linked_in_few_parties(spark):
+    """Nearly equal texts become one group although each of them is compared with few others."""
+    text = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(text[:i % 190] + [f"n{i}"] + text[i % 190 + 1:]), "s") for i in range(400)]
+    join = near_dedup.JaccardJoin(documents(spark, rows))
+    parties = join.parties(join.signatures())
+    assert parties.count() <= 4 * len(rows)
+    links = join.party_links(parties, 8)
+    assert links.count() <= parties.count()
+    groups = connected_components(links)
+    assert (groups.count(), groups.select("component").distinct().count()) == (len(rows), 1)
+
+
 def test_empty_table(spark):
     assert near_dedup.near_duplicate_groups(documents(spark, [])).count() == 0
 
