streaming_daily_auc: decode logged scores once, as they arrive

Symptom: Recomputing a day read its stored log rows twice and decoded every score text twice, again for each late outcome.
Evidence: The plan had a second log scan only to list the days, and the JSON decoding both in a filter and in the projection above it; each micro-batch was also cached just to find its days.
Fix: Log rows are decoded before they are stored; days come from the write itself and from the stored files. Log rows in existing stores are still read.
Effect: at 1 GB of input CPU 1387 -> 961 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 1.17 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 369 -> 354 MB; at 6 GB of input CPU 5508 -> 3784 s, shuffle 8.24 -> 8.24 GB, spill 0.95 -> 0.00 GB, read 24.23 -> 6.54 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1213 -> 1081 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 1.16 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 369 -> 354 MB.

@@ -32,14 +32,14 @@ def user_id(param: str = "param", key: str = ID_KEY) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def predictions(log: DataFrame, keep: Sequence[str | Column] = (), param: str = "param") -> DataFrame:
-    """Logged score vectors with their user ids; rows without a valid id are dropped.
+def predictions(log: DataFrame, keep: Sequence[str | Column] = (), param: str = "param", known_users: bool = True) -> DataFrame:
+    """Logged score vectors with their user ids; rows without a valid id are dropped if ``known_users`` is set.
 
     Output: ``keep..., id, scores``.
     """
     out = log.select(*keep, user_id(param).alias("id"),
                      score_vector(F.col(param).getItem(SCORE_KEY)).alias("scores"))
-    return out.where(F.col("id").isNotNull())
+    return out.where(F.col("id").isNotNull()) if known_users else out
 
 
 def offers_in_range(offers: DataFrame, lo: int = 4, hi: int = 10,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ def written_values(spark: SparkSession, path: str, column: str) -> set[str]:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return set()
         raise
+    return partition_values(files, column)
+
+
+def partition_values(files: Iterable[str], column: str) -> set[str]:
+    """Values of a partition column in the paths of written files."""
     prefix = f"{column}="
     found = set()
     for f in files:

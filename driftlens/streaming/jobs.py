@@ -12,6 +12,8 @@
   the stored rows with the batch operators, so a late outcome revises its
   day whenever it arrives.  The stored rows are the job's state: they
   survive restarts, and a replayed micro-batch overwrites its own files.
+  Logged scores are decoded before they are stored, so a revised day does
+  not decode its log again.
 
 All queries run with a checkpoint below the shared folder and
 ``availableNow``, processing what has arrived and stopping; scheduled
@@ -22,14 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.functions.measures import percent_of, relative_change
 from driftlens.operators.evaluation import auc_per_key, labelled_scores, predictions
 from driftlens.operators.evaluation import with_outcome_flag
 from driftlens.operators.features import feature_number, feature_values, load_slots, monitored
-from driftlens.plans.io import read_written, write_partitions
+from driftlens.plans.io import partition_values, read_written, write_partitions
 from driftlens.session import job_folder
 from driftlens.sources.files import read_stream_table
 from driftlens.sources.tables import partition_date, read_table, table_path
@@ -137,6 +139,16 @@ def _coupon_events(spark: SparkSession, root: str, with_log: bool,
     return events
 
 
+def _decoded(events: DataFrame) -> DataFrame:
+    """The events with log rows as ``prediction`` rows, which hold a user id and a score vector instead of ``param``."""
+    source = F.when(F.col("source") == "log", "prediction").otherwise(F.col("source")).alias("source")
+    others = [c for c in events.columns if c not in ("source", "id", "param")]
+    rows = predictions(events, keep=[source, *others, F.col("id").alias("event_id")], known_users=False)
+    # ``param`` stays a column, as stores begun before log rows were decoded have it.
+    return rows.withColumns({"id": F.coalesce("event_id", "id"), "param": F.lit(None).cast(events.schema["param"].dataType)}) \
+        .drop("event_id")
+
+
 def _store_and_recompute(spark: SparkSession, events: DataFrame, folder: str,
                          recompute: Callable[[DataFrame, list[str]], DataFrame]) -> str:
     """Store each micro-batch by source and day, then rewrite the touched days."""
@@ -144,16 +156,11 @@ def _store_and_recompute(spark: SparkSession, events: DataFrame, folder: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        schema = batch.schema
-        batch.persist()
-        try:
-            write_partitions(batch, store, ["source", "dt", "batch"])
-            touched = sorted(r.dt for r in batch.select("dt").distinct().collect()
-                             if r.dt is not None)
-        finally:
-            batch.unpersist()
+        days = Observation()
+        write_partitions(batch.observe(days, F.collect_set("dt").alias("touched")), store, ["source", "dt", "batch"])
+        touched = sorted(days.get["touched"])
         if touched:
-            stored = spark.read.schema(schema).parquet(store).where(F.col("dt").isin(touched))
+            stored = spark.read.schema(batch.schema).parquet(store).where(F.col("dt").isin(touched))
             write_partitions(recompute(stored, touched), results, ["dt"])
 
     _run(events.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
@@ -200,14 +207,16 @@ def daily_auc_stream(spark: SparkSession, root: str, output: str | None = None,
     folder = output or job_folder(spark, "daily_auc_stream", root)
 
     def recompute(stored: DataFrame, days: list[str]) -> DataFrame:
-        log = _stored(stored, "log", ["dt", "log_id", "param"])
-        preds = predictions(log, keep=["dt"])
+        undecoded = _stored(stored, "log", ["dt", "log_id", "param"])
+        preds = _stored(stored, "prediction", ["dt", "id", "scores"]).unionByName(predictions(undecoded, keep=["dt"]))
         offers = _stored(stored, "offer", ["dt", "id", "coupon"])
         outcomes = _stored(stored, "outcome", ["dt", "id", "fin"])
         rows = labelled_scores(preds, offers, outcomes, keys=["dt"])
-        expected = log.select("dt").distinct()
+        # The stored files tell which days have log rows, so the log is not read for that.
+        logged = partition_values((f for f in stored.inputFiles() if "/source=prediction/" in f or "/source=log/" in f), "dt")
+        expected = spark.createDataFrame([(day,) for day in days if day in logged], "dt string")
         return auc_per_key(expected, rows, ["dt"]).select("positives", "negatives", "auc", "dt")
 
     results = _store_and_recompute(
-        spark, _coupon_events(spark, root, True, max_files_per_trigger), folder, recompute)
+        spark, _decoded(_coupon_events(spark, root, True, max_files_per_trigger)), folder, recompute)
     return read_written(spark, results, AUC_SCHEMA).select("dt", "positives", "negatives", "auc")
