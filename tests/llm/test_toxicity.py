@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import Counter
 
+import pytest
+
 from driftlens.llm import toxicity
 from tests.llm.helpers import documents
 
@@ -100,3 +102,20 @@ def test_odd_rows_and_no_labels(spark):
     assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
     assert toxicity.drop_toxic(docs, none).schema == docs.schema
     assert toxicity.score_documents(documents(spark, []), none).count() == 0
+
+
+ODD_TEXTS = ["", " _ ", "plain words, and the same WORDS again.", "x1y ½z a²b_c d\x1ce", "日本語。中文 naïve naïvely", "ΣΑΣ. İI ﬁne"]
+
+
+def test_words_between_blanks_are_those_found_letter_by_letter():
+    for text in ODD_TEXTS:
+        assert toxicity.distinct_words(text.lower()) == {*toxicity.WORD.findall(text.lower())}
+
+
+@pytest.mark.parametrize("remembered", [1, 100])
+def test_remembered_beginnings_find_all_features_with_a_place(monkeypatch, remembered):
+    monkeypatch.setattr(toxicity, "REMEMBERED_BEGINNINGS", remembered)
+    place = {f: i for i, f in enumerate(["pla", "naïvely", "naïvely$", "words$", "wor", "and$", "中文$", "same", "a$"])}
+    find = toxicity.feature_finder(place)
+    for text in ODD_TEXTS * 2:
+        assert find(text.lower()) == {place[f] for f in toxicity.text_features(text) if f in place}
