@@ -306,11 +306,14 @@ class JaccardJoin:
         crowd = crowds.select("set_id", F.xxhash64("crowd.k", "crowd.value").alias("crowd"))
         placed = sets.select("set_id", "size").join(groups, "set_id", "left").join(crowd, "set_id", "left").select(
             "set_id", "size", F.coalesce("group", "set_id").alias("group"), F.coalesce("crowd", "set_id").alias("crowd"))
-        held = saved(self.token_table(parts).join(placed, "set_id"), "near-dedup")
+        held = saved(self.token_table(parts).join(placed.select("set_id", "group"), "set_id").select("token", "set_id", "group"),
+                     "near-dedup")
         apart = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
             .where("low <> high").select("token")
-        listed = saved(held.join(apart, "token").groupBy("set_id", "size", "group", "crowd")
-                       .agg(F.collect_list("token").alias("tokens")), "near-dedup")
+        # What is known of a set joins its list of tokens, not each token, as every token is sent to others of its kind.
+        listed = saved(held.select("token", "set_id").join(apart, "token").groupBy("set_id")
+                       .agg(F.collect_list("token").alias("tokens")).join(placed, "set_id")
+                       .select("set_id", "size", "group", "crowd", "tokens"), "near-dedup")
         table = listed.withColumn("token", F.explode("tokens")).drop("tokens")
 
         # The smaller of two similar sets has at least this share of the larger one's size.

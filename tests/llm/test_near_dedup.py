@@ -103,3 +103,13 @@ def test_tables_match_brute_force(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
     assert computed(near_dedup.near_duplicates(spark, root)) == expected(rows)
+
+
+def test_rows_of_one_token_carry_only_the_set_and_its_group(spark, monkeypatch):
+    """There is a row for every token of a set, so what else is known of the set joins its whole list."""
+    written, save = [], near_dedup.saved
+    monkeypatch.setattr(near_dedup, "saved", lambda df, name: written.append(df.columns) or save(df, name))
+    shared = " ".join(f"p{i}" for i in range(12))
+    rows = [(i, f"{shared} " + " ".join(f"d{i}w{k}" for k in range(20)), "s") for i in range(4)]
+    assert computed(near_dedup.near_duplicate_groups(documents(spark, rows))) == expected(rows)
+    assert [c for c in written if "token" in c] == [["token", "set_id", "group"]]
